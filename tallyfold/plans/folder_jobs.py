@@ -383,3 +383,270 @@ def upsert_employee_staging(spark: SparkSession, folder: str) -> DataFrame:
     dest = new_work_dir(spark, "upsert")
     merged.write.parquet(dest)
     return table_scan(spark, dest, EMPLOYEE_SCHEMA)
+
+
+# ---- DuckDB statements stating the same results ------------------------------
+# Each runs over the tables registered as views under their names and is used
+# by the tests to check the Spark queries above.
+
+_TOKENS_CTE = """
+WITH toks AS (
+  SELECT path, "offset", unnest(parts) AS word, unnest(range(1, len(parts) + 1)) AS pos
+  FROM (SELECT path, "offset", string_split(rtrim(line, ' '), ' ') AS parts
+        FROM text_lines WHERE line = '' OR rtrim(line, ' ') <> '')),
+counts AS (SELECT word, count(*) AS "count" FROM toks GROUP BY word)
+"""
+
+TOKENS_SQL = _TOKENS_CTE + 'SELECT path, "offset", CAST(pos AS INTEGER) AS pos, word FROM toks'
+
+WORD_COUNTS_SQL = _TOKENS_CTE + "SELECT word, \"count\" FROM counts"
+
+LINES_PER_PATH_SQL = 'SELECT path, count(*) AS "count" FROM text_lines GROUP BY path'
+
+SORTED_WORD_COUNTS_SQL = _TOKENS_CTE + (
+    'SELECT row_number() OVER (ORDER BY word) AS pos, word, "count" FROM counts'
+)
+
+TAB_SEPARATED_COUNTS_SQL = _TOKENS_CTE + "SELECT word || chr(9) || \"count\" AS value FROM counts"
+
+REPLACED_COUNTS_SQL = _TOKENS_CTE + (
+    "SELECT word || chr(9) || \"count\" AS value FROM counts WHERE \"count\" > 1"
+)
+
+FILE_STATS_SQL = _TOKENS_CTE + """
+SELECT l.path, l.lines, l.empty_lines, l.tokens, coalesce(v.distinct_words, 0) AS distinct_words, l.bytes
+FROM (SELECT path, count(*) AS lines,
+             sum(CASE WHEN line = '' THEN 1 ELSE 0 END) AS empty_lines,
+             sum(CASE WHEN line = '' OR rtrim(line, ' ') <> ''
+                      THEN len(string_split(rtrim(line, ' '), ' ')) ELSE 0 END) AS tokens,
+             sum(strlen(line)) AS bytes
+      FROM text_lines GROUP BY path) l
+LEFT JOIN (SELECT path, count(DISTINCT word) AS distinct_words FROM toks GROUP BY path) v USING (path)
+"""
+
+TOP_WORDS_SQL = _TOKENS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY "count" DESC, word) AS INTEGER) AS rank, word, "count"
+FROM counts ORDER BY "count" DESC, word LIMIT 100
+"""
+
+HAPAX_WORDS_SQL = _TOKENS_CTE + """
+SELECT word, min(path) AS path, min("offset") AS "offset" FROM toks GROUP BY word HAVING count(*) = 1
+"""
+
+WORD_LENGTH_HISTOGRAM_SQL = _TOKENS_CTE + """
+SELECT CAST(length(word) AS INTEGER) AS length, count(*) AS tokens, count(DISTINCT word) AS words
+FROM toks GROUP BY length(word)
+"""
+
+DOCUMENT_FREQUENCY_SQL = _TOKENS_CTE + """
+SELECT word, count(DISTINCT path) AS files, count(*) AS "count" FROM toks GROUP BY word
+"""
+
+TF_IDF_SQL = _TOKENS_CTE + """,
+pw AS (SELECT path, word, count(*) AS n FROM toks GROUP BY path, word),
+ft AS (SELECT path, sum(n) AS total FROM pw GROUP BY path),
+df AS (SELECT word, count(*) AS df FROM pw GROUP BY word),
+nf AS (SELECT count(DISTINCT path) AS n_files FROM text_lines)
+SELECT pw.path, pw.word, pw.n / ft.total AS tf, ln(nf.n_files / df.df) AS idf,
+       (pw.n / ft.total) * ln(nf.n_files / df.df) AS tf_idf
+FROM pw JOIN ft USING (path) JOIN df USING (word), nf
+"""
+
+WORD_BIGRAMS_SQL = _TOKENS_CTE + """
+SELECT first, second, count(*) AS "count" FROM (
+  SELECT word AS first, lead(word) OVER (PARTITION BY path, "offset" ORDER BY pos) AS second,
+         lead(pos) OVER (PARTITION BY path, "offset" ORDER BY pos) AS next_pos
+  FROM toks) WHERE next_pos IS NOT NULL GROUP BY first, second
+"""
+
+DUPLICATE_LINES_SQL = """
+SELECT line, count(*) AS occurrences, count(DISTINCT path) AS files
+FROM text_lines GROUP BY line HAVING count(*) >= 2
+"""
+
+DUPLICATE_FILES_SQL = """
+WITH g AS (SELECT content, count(*) AS copies, min(path) AS first_path FROM text_files GROUP BY content)
+SELECT f.path, g.first_path, g.copies FROM text_files f JOIN g USING (content) WHERE g.copies >= 2
+"""
+
+EMPLOYEE_ROWS_SQL = "SELECT id, first_name, last_name, salary FROM employee"
+
+ENTITY_FIELDS_SQL = (
+    "SELECT id, first_name AS firstName, last_name AS lastName, salary FROM employee"
+)
+
+LOOKUP_ANSWERS_SQL = """
+SELECT k.request_id, k.id, e.id IS NOT NULL AS found, e.first_name, e.last_name, e.salary
+FROM lookup_keys k LEFT JOIN employee e ON k.id = e.id
+"""
+
+_CHANGES_CTE = """
+WITH dedup AS (SELECT DISTINCT * FROM employee_changes),
+checked AS (
+  SELECT *, CASE
+      WHEN op_norm IS NULL OR op_norm NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'bad_op'
+      WHEN op_norm IN ('UPDATE', 'DELETE') AND id IS NULL THEN 'null_id'
+      WHEN op_norm IN ('INSERT', 'UPDATE') AND salary IS NULL THEN 'null_salary'
+      ELSE 'ok' END AS status
+  FROM (SELECT *, translate(trim(op, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS op_norm
+        FROM dedup)),
+ok AS (SELECT * FROM checked WHERE status = 'ok')
+"""
+
+CHANGE_STATUS_SQL = _CHANGES_CTE + "SELECT change_id, batch_id, op_norm, status FROM checked"
+
+DEDUPLICATED_CHANGES_SQL = _CHANGES_CTE + (
+    "SELECT change_id, batch_id, seq, op, id, first_name, last_name, salary, changed_at, received_at FROM dedup"
+)
+
+INSERTED_ROWS_SQL = _CHANGES_CTE + """
+SELECT id, first_name, last_name, salary FROM employee
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM employee) + row_number() OVER (ORDER BY batch_id, seq, change_id),
+       first_name, last_name, salary
+FROM ok WHERE op_norm = 'INSERT'
+"""
+
+UPDATED_ROWS_SQL = _CHANGES_CTE + """,
+ranked AS (SELECT id, salary, rank() OVER (PARTITION BY id ORDER BY batch_id DESC, seq DESC) AS r
+           FROM ok WHERE op_norm = 'UPDATE'),
+win AS (SELECT id, count(*) AS n, any_value(salary) AS salary FROM ranked WHERE r = 1 GROUP BY id)
+SELECT e.id, e.first_name, e.last_name,
+       CASE WHEN win.n = 1 THEN win.salary ELSE e.salary END AS salary
+FROM employee e LEFT JOIN win ON e.id = win.id
+"""
+
+DELETED_ROWS_SQL = _CHANGES_CTE + """
+SELECT * FROM employee WHERE id NOT IN (SELECT id FROM ok WHERE op_norm = 'DELETE')
+"""
+
+SALARY_BELOW_1000_DELETED_SQL = "SELECT * FROM employee WHERE (salary < 1000) IS NOT TRUE"
+
+NO_EMPLOYEES_SQL = "SELECT * FROM employee WHERE false"
+
+_LISTING = (
+    "'First Name: ' || coalesce(first_name, 'null') || '  Last Name: ' || coalesce(last_name, 'null')"
+    " || '  Salary: ' || salary"
+)
+
+LISTING_LINES_SQL = f"SELECT {_LISTING} AS line FROM employee"
+
+DEMO_LISTINGS_SQL = f"""
+WITH m AS (SELECT max(id) AS m FROM employee),
+s1 AS (SELECT id, first_name, last_name, salary FROM employee
+       UNION ALL SELECT m + 1, 'Ana', 'Bell', 1000 FROM m
+       UNION ALL SELECT m + 2, 'Cy', 'Dunn', 1000 FROM m
+       UNION ALL SELECT m + 3, 'Eve', 'Fox', 1000 FROM m),
+s2 AS (SELECT id, first_name, last_name, CASE WHEN id = (SELECT m + 1 FROM m) THEN 3000 ELSE salary END AS salary
+       FROM s1),
+s3 AS (SELECT * FROM s2 WHERE id <> (SELECT m + 2 FROM m))
+SELECT 1 AS step, {_LISTING} AS line FROM s1
+UNION ALL SELECT 2, {_LISTING} FROM s2
+UNION ALL SELECT 3, {_LISTING} FROM s3
+"""
+
+SALARY_SUMMARY_SQL = """
+SELECT count(*) AS employees, sum(CAST(salary AS BIGINT)) AS total, min(salary) AS min_salary,
+       max(salary) AS max_salary, sum(CAST(salary AS BIGINT)) / count(*) AS avg_salary
+FROM employee
+"""
+
+SALARY_BY_LAST_NAME_SQL = """
+SELECT last_name, count(*) AS employees, sum(CAST(salary AS BIGINT)) AS total_salary, max(salary) AS max_salary
+FROM employee GROUP BY last_name
+"""
+
+TOP_PAID_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY salary DESC, id) AS INTEGER) AS rank, id, first_name, last_name, salary
+FROM employee ORDER BY salary DESC, id LIMIT 100
+"""
+
+SALARY_RANKS_SQL = """
+SELECT id, last_name, salary,
+       CAST(rank() OVER (PARTITION BY last_name ORDER BY salary DESC) AS INTEGER) AS rank,
+       CAST(dense_rank() OVER (PARTITION BY last_name ORDER BY salary DESC) AS INTEGER) AS dense_rank
+FROM employee
+"""
+
+NEAREST_RANK_SALARY_PERCENTILES_SQL = """
+WITH o AS (SELECT salary, row_number() OVER (ORDER BY salary) AS r, count(*) OVER () AS n FROM employee),
+ps AS (SELECT unnest([0.5, 0.9, 0.99]) AS p)
+SELECT ps.p, min(o.salary) AS salary FROM ps, o WHERE o.r >= ceil(ps.p * o.n) GROUP BY ps.p
+"""
+
+DUPLICATE_NAMES_SQL = """
+SELECT first_name, last_name, count(*) AS employees, min(id) AS min_id FROM employee
+WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+GROUP BY first_name, last_name HAVING count(*) >= 2
+"""
+
+LAST_NAME_PREFIX_BR_SQL = """
+SELECT * FROM employee WHERE starts_with(lower(trim(last_name, ' ')), 'br')
+"""
+
+ID_GAPS_SQL = """
+SELECT id + 1 AS gap_start, nxt - 1 AS gap_end, nxt - id - 1 AS missing
+FROM (SELECT id, lead(id) OVER (ORDER BY id) AS nxt FROM employee) WHERE nxt - id > 1
+"""
+
+LOOKUP_HITS_PER_DAY_SQL = """
+SELECT CAST(k.requested_at AS DATE) AS day, count(*) AS requests,
+       count(e.id) AS found, count(*) - count(k.id) AS null_keys
+FROM lookup_keys k LEFT JOIN employee e ON k.id = e.id GROUP BY 1
+"""
+
+MISSING_TARGET_CHANGES_SQL = _CHANGES_CTE + """
+SELECT change_id, batch_id, op_norm, id FROM ok
+WHERE op_norm IN ('UPDATE', 'DELETE') AND id NOT IN (SELECT id FROM employee)
+"""
+
+LATEST_CHANGE_PER_ID_SQL = _CHANGES_CTE + """
+SELECT id, w.change_id, w.op_norm, w.salary, w.changed_at FROM (
+  SELECT id, arg_max({'change_id': change_id, 'op_norm': op_norm,
+                      'salary': CASE WHEN op_norm = 'DELETE' THEN NULL ELSE salary END,
+                      'changed_at': changed_at}, (batch_id, seq, change_id)) AS w
+  FROM ok WHERE op_norm IN ('UPDATE', 'DELETE') GROUP BY id)
+"""
+
+CHANGE_COUNTS_PER_BATCH_SQL = _CHANGES_CTE + """
+SELECT c.batch_id, c.changes, c.ok, c.changes - c.ok AS rejected, r.deliveries, r.first_changed_at, r.last_received_at
+FROM (SELECT batch_id, count(*) AS changes, count(*) FILTER (WHERE status = 'ok') AS ok
+      FROM checked GROUP BY batch_id) c
+JOIN (SELECT batch_id, count(*) AS deliveries, min(changed_at) AS first_changed_at,
+             max(received_at) AS last_received_at FROM employee_changes GROUP BY batch_id) r USING (batch_id)
+"""
+
+LATE_CHANGES_SQL = _CHANGES_CTE + """
+SELECT change_id, batch_id, epoch_us(received_at) - epoch_us(changed_at) AS delay_us
+FROM dedup WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000
+"""
+
+_STAGING_CTE = """
+WITH rec AS (SELECT DISTINCT * FROM employee_staging),
+typed AS (
+  SELECT record_id, first_name, last_name, loaded_at,
+         CASE WHEN regexp_full_match(trim(emp_id, ' '), '[0-9]+')
+                   AND try_cast(trim(emp_id, ' ') AS DECIMAL(38, 0)) BETWEEN 1 AND 9223372036854775807
+              THEN CAST(trim(emp_id, ' ') AS DECIMAL(38, 0)) END AS id_dec,
+         CASE WHEN regexp_full_match(trim(salary, ' '), '[+-]?[0-9]+')
+                   AND try_cast(trim(salary, ' ') AS DECIMAL(38, 0)) BETWEEN -2147483648 AND 2147483647
+              THEN CAST(CAST(trim(salary, ' ') AS DECIMAL(38, 0)) AS INTEGER) END AS salary
+  FROM rec),
+conformed AS (
+  SELECT record_id, CAST(id_dec AS BIGINT) AS id, first_name, last_name, salary, loaded_at,
+         CASE WHEN id_dec IS NULL THEN 'bad_id' WHEN salary IS NULL THEN 'bad_salary' ELSE 'ok' END AS status
+  FROM typed)
+"""
+
+CONFORMED_STAGING_SQL = _STAGING_CTE + "SELECT * FROM conformed"
+
+UPSERTED_STAGING_SQL = _STAGING_CTE + """,
+win AS (SELECT id, w.f, w.l, w.s FROM (
+          SELECT id, arg_max({'f': first_name, 'l': last_name, 's': salary}, (loaded_at, record_id)) AS w
+          FROM conformed WHERE status = 'ok' GROUP BY id))
+SELECT coalesce(e.id, w.id) AS id,
+       CASE WHEN w.id IS NOT NULL THEN w.f ELSE e.first_name END AS first_name,
+       CASE WHEN w.id IS NOT NULL THEN w.l ELSE e.last_name END AS last_name,
+       CASE WHEN w.id IS NOT NULL THEN w.s ELSE e.salary END AS salary
+FROM employee e FULL OUTER JOIN win w ON e.id = w.id
+"""
