@@ -57,7 +57,13 @@ def number_in_order(
     weight_col: str | None = None,
     start: int = 0,
 ) -> tuple[DataFrame, int]:
-    """Like :func:`add_order_position`, also returning the grand total of the weights."""
+    """Like :func:`add_order_position`, also returning the grand total of the weights.
+
+    Unweighted numbering stays inside the JVM: after the checkpoint a row's
+    index within its partition is its ``monotonically_increasing_id`` minus
+    the partition's base id, and the partition offsets are a small literal
+    map.  Weighted running totals use an Arrow batch function per partition.
+    """
     ordered = sorted_checkpoint(df, order)
     weight = None if weight_col is None else F.col(weight_col)
     totals = partition_totals(ordered, weight)
@@ -67,15 +73,22 @@ def number_in_order(
         offsets[pid] = running
         running += totals[pid]
 
+    if weight_col is None:
+        pid = F.spark_partition_id()
+        base = F.element_at(
+            F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) if offsets else F.create_map(),
+            pid,
+        )
+        in_partition = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+        numbered = ordered.withColumn(out_col, (F.coalesce(base, F.lit(start)) + in_partition + 1).cast("long"))
+        return numbered, running - start
+
     schema = StructType(list(ordered.schema.fields) + [StructField(out_col, LongType(), False)])
 
     def number(batches):
         base = offsets.get(TaskContext.get().partitionId(), start)
         for pdf in batches:
-            if weight_col is None:
-                steps = pd.Series(1, index=pdf.index, dtype="int64")
-            else:
-                steps = pdf[weight_col].fillna(0).astype("int64")
+            steps = pdf[weight_col].fillna(0).astype("int64")
             cum = base + steps.cumsum()
             if len(cum):
                 base = int(cum.iloc[-1])

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tallyfold.functions.tokens import split_words, trim_spaces
 from tallyfold.operators.ordering import running_total_before
@@ -52,25 +53,58 @@ def file_tokens_in_order(lines: DataFrame) -> DataFrame:
 def shingles(tokens: DataFrame, n: int = 5) -> DataFrame:
     """Distinct runs of ``n`` consecutive tokens per file, as a 64-bit hash: path, sh.
 
-    Each token is sent to the ``n`` runs it belongs to and the runs are
-    assembled by (path, start), groups of exactly ``n`` rows.
+    Tokens are hashed to 64 bits first so the shuffle carries numbers, not
+    text.  Each token is sent to the ``n`` runs it belongs to and the runs
+    are assembled by (path, start): groups of at most ``n`` rows.
     """
-    spread = tokens.select(
-        "path", "word", "t", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_j")
-    ).select("path", (F.col("t") - F.col("_j")).alias("_start"), F.col("_j"), "word")
+    hashed = tokens.select("path", "t", F.xxhash64("word").alias("wh"))
+    spread = hashed.select(
+        "path", "wh", "t", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_j")
+    ).select("path", (F.col("t") - F.col("_j")).alias("_start"), F.col("_j"), "wh")
     runs = spread.filter(F.col("_start") >= 0).groupBy("path", "_start").agg(
-        F.sort_array(F.collect_list(F.struct("_j", "word"))).alias("_run")
+        F.sort_array(F.collect_list(F.struct("_j", "wh"))).alias("_run")
     )
     full = runs.filter(F.size("_run") == n)
-    return full.select(
-        "path", F.xxhash64(F.transform("_run", lambda x: x["word"])).alias("sh")
-    ).distinct()
+    return full.select("path", F.xxhash64(F.transform("_run", lambda x: x["wh"])).alias("sh")).distinct()
 
 
-def minhash_signatures(sh: DataFrame, num_hashes: int = 256) -> DataFrame:
-    """MinHash signature rows: path, i, m = min over the file's shingles of hash_i."""
-    per = sh.select("path", "sh", F.explode(F.sequence(F.lit(0), F.lit(num_hashes - 1))).alias("i"))
-    return per.groupBy("path", "i").agg(F.min(F.xxhash64("sh", "i")).alias("m"))
+def minhash_signatures(sh: DataFrame, num_hashes: int = 256, seed: int = 7) -> DataFrame:
+    """MinHash signature rows: path, i, m = min over the file's shingles of hash_i.
+
+    hash_i(x) = mix(a_i * x + b_i) with odd 64-bit multipliers, evaluated for
+    a whole Arrow batch at once with numpy; each task emits its per-file
+    minima and Spark's partial aggregation merges them.
+    """
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    a = (rng.integers(1, 2**63, size=num_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)).astype(np.uint64)
+    b = rng.integers(0, 2**63, size=num_hashes, dtype=np.uint64)
+    schema = StructType(
+        [StructField("path", StringType()), StructField("i", IntegerType()), StructField("m", LongType())]
+    )
+
+    def partial_minima(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf["sh"].to_numpy().astype(np.int64).view(np.uint64)
+            with np.errstate(over="ignore"):
+                h = x[:, None] * a[None, :] + b[None, :]
+                h ^= h >> np.uint64(31)
+                h *= np.uint64(0x9E3779B97F4A7C15)
+                h ^= h >> np.uint64(29)
+            frame = pd.DataFrame(h.view(np.int64))
+            frame["path"] = pdf["path"].to_numpy()
+            mins = frame.groupby("path", sort=False).min()
+            long = mins.stack().reset_index()
+            long.columns = ["path", "i", "m"]
+            yield long.astype({"i": "int32", "m": "int64"})
+
+    return sh.mapInPandas(partial_minima, schema).groupBy("path", "i").agg(F.min("m").alias("m"))
 
 
 def near_duplicate_pairs(

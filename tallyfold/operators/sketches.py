@@ -8,11 +8,11 @@ estimate undercounts by at most T/(k+1) for T tokens in total.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tallyfold.functions.tokens import split_words
 from tallyfold.operators.words import words
 
 
@@ -34,49 +34,57 @@ def approx_distinct_words_per_file(lines: DataFrame, lg_k: int = 14) -> DataFram
     )
 
 
-def frequent_words(lines: DataFrame, k: int = 20000) -> tuple[DataFrame, DataFrame]:
-    """Per-task Misra-Gries summaries summed by word: (word, est_count) and total tokens.
+def frequent_words(lines: DataFrame, k: int = 20000) -> DataFrame:
+    """Per-task Misra-Gries summaries summed by word: (word, est_count).
 
     Estimates never exceed the exact count and fall short of it by at most
-    T/(k+1).  Returns the estimates and a one-row DataFrame with ``tokens``.
+    T/(k+1).  One extra row with a NULL word carries T, the token total.
+    Each task counts an Arrow batch with Arrow's own kernel, folds it into
+    a dictionary of counters and cuts the dictionary back to k counters
+    (subtracting the (k+1)-th largest count) whenever it exceeds 2k.
     """
     toks = words(lines)
     schema = StructType([StructField("word", StringType(), True), StructField("n", LongType(), False)])
 
-    # Helpers live inside the task function so that Python workers need
-    # nothing but pandas to run it.
     def summarise(batches):
-        def cut_to_k(counts: pd.Series) -> pd.Series:
-            # At most k counters: subtract the (k+1)-th largest count, keep positives.
-            if len(counts) <= k:
-                return counts
-            floor = counts.nlargest(k + 1).iloc[-1]
-            kept = counts - floor
-            return kept[kept > 0]
-
-        summary = pd.Series(dtype="int64")
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        counters: dict = {}
         total = 0
-        for pdf in batches:
-            col = pdf["word"].dropna()
-            total += len(col)
-            batch = col.value_counts()
-            summary = summary.add(batch, fill_value=0).astype("int64")
-            summary = cut_to_k(summary)
-        out = pd.DataFrame({"word": summary.index.astype(object), "n": summary.values.astype("int64")})
-        # The task's token total travels as one row with a NULL word.
-        yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-
-    summed = toks.mapInPandas(summarise, schema).groupBy("word").agg(F.sum("n").alias("est_count"))
-    estimates = summed.filter(F.col("word").isNotNull())
-    total = summed.filter(F.col("word").isNull()).select(F.col("est_count").alias("tokens"))
-    return estimates, total
+
+        def cut() -> None:
+            nonlocal counters
+            floor = sorted(counters.values(), reverse=True)[k]
+            counters = {w: c - floor for w, c in counters.items() if c > floor}
+
+        for batch in batches:
+            col = batch.column(0)
+            total += len(col) - col.null_count
+            vc = pc.value_counts(col)
+            for w, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
+                if w is not None:
+                    counters[w] = counters.get(w, 0) + c
+            if len(counters) > 2 * k:
+                cut()
+        if len(counters) > k:
+            cut()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(counters.keys()) + [None], pa.string()), pa.array(list(counters.values()) + [total], pa.int64())],
+            names=["word", "n"],
+        )
+
+    return toks.mapInArrow(summarise, schema).groupBy("word").agg(F.sum("n").alias("est_count"))
 
 
 def approx_top_words(lines: DataFrame, share: float = 0.00075, k: int = 20000) -> DataFrame:
     """Words whose estimated count exceeds ``share`` of all tokens, with that estimate."""
-    estimates, total = frequent_words(lines, k)
-    threshold = total.select((F.col("tokens") * F.lit(share)).alias("t")).scalar()
-    return estimates.filter(F.col("est_count") > threshold).select("word", F.col("est_count").cast("long"))
+    summed = frequent_words(lines, k)
+    # The token total as a scalar subquery: a cheap JVM-only pass over the lines.
+    total = lines.select(F.sum(F.size(split_words("line"))).alias("t")).scalar()
+    return summed.filter(F.col("word").isNotNull() & (F.col("est_count") > total * F.lit(share))).select(
+        "word", F.col("est_count").cast("long").alias("est_count")
+    )
 
 
 def keep_fraction(seed: int, fraction: float, *cols: str):

@@ -23,8 +23,18 @@ def tokenize(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (
 
 
 def words(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Just the tokens (and ``keep`` columns), for counting."""
-    return lines.select(*keep, F.explode(split_words(line_col)).alias("word"))
+    """Just the tokens (and ``keep`` columns), for counting.
+
+    Tokens are never NULL; saying so explicitly keeps the optimizer from
+    inferring different NULL filters in different branches of one plan,
+    which would stop Spark from reusing a shared shuffle.
+    """
+    return lines.select(*keep, F.explode(split_words(line_col)).alias("word")).filter(F.col("word").isNotNull())
+
+
+def _keyed_words(lines: DataFrame, key: str) -> DataFrame:
+    """Tokens with a non-NULL ``key`` column (rows without it cannot be grouped by it)."""
+    return words(lines.filter(F.col(key).isNotNull()), keep=(key,))
 
 
 def count_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
@@ -66,8 +76,9 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
 def hapax_words(lines: DataFrame) -> DataFrame:
     """Words occurring exactly once, with the path and offset of that line."""
     toks = words(lines, keep=("path", "offset"))
+    # any_value is exact here: a word kept below has exactly one occurrence.
     agg = toks.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("path", "offset")).alias("at")
+        F.count(F.lit(1)).alias("n"), F.any_value(F.struct("path", "offset")).alias("at")
     )
     return agg.filter(F.col("n") == 1).select("word", "at.path", "at.offset")
 
@@ -83,7 +94,7 @@ def word_length_histogram(lines: DataFrame) -> DataFrame:
 
 def document_frequency(lines: DataFrame) -> DataFrame:
     """Per word: number of files (distinct paths) holding it and total occurrences."""
-    per_file = count_by_key(words(lines, keep=("path",)), ["word", "path"])
+    per_file = count_by_key(_keyed_words(lines, "path"), ["word", "path"])
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("files"), F.sum("count").cast("long").alias("count")
     )
@@ -94,13 +105,19 @@ def tf_idf(lines: DataFrame) -> DataFrame:
 
     tf = occurrences in the file / tokens in the file; idf = ln(N / df) where
     N is the number of files and df the number of files holding the word.
-    N is a scalar subquery, so the plan needs no cross join.
+
+    The (path, word) counts are computed once.  df is a count over a window
+    per word, whose rows are one per file holding the word, so no window is
+    larger than the number of files.  File token totals come straight from
+    the lines without exploding them, and N is a scalar subquery, so the
+    plan has no cross join.
     """
-    per_file = count_by_key(words(lines, keep=("path",)), ["path", "word"])
-    file_tokens = per_file.groupBy("path").agg(F.sum("count").alias("file_tokens"))
-    doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n_files = lines.select(F.count_distinct("path")).scalar()
-    joined = per_file.join(file_tokens, "path").join(doc_freq, "word")
+    keyed = lines.filter(F.col("path").isNotNull())
+    per_file = count_by_key(words(keyed, keep=("path",)), ["path", "word"])
+    with_df = per_file.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("word")))
+    file_tokens = keyed.groupBy("path").agg(F.sum(F.size(split_words("line"))).alias("file_tokens"))
+    n_files = keyed.select(F.count_distinct("path")).scalar()
+    joined = with_df.join(file_tokens, "path")
     tf = F.col("count") / F.col("file_tokens")
     idf = F.ln(n_files.cast("double") / F.col("df"))
     return joined.select(
@@ -158,9 +175,15 @@ def file_stats(lines: DataFrame) -> DataFrame:
 
 
 def case_folded_word_count(lines: DataFrame) -> DataFrame:
-    """Word counts after full lower-casing and stripping edge punctuation."""
-    folded = words(lines).select(fold_word("word").alias("word")).filter(F.col("word") != "")
-    return count_by_key(folded, "word")
+    """Word counts after full lower-casing and stripping edge punctuation.
+
+    Exact counts per token come first; the folding (a regular expression)
+    then runs once per distinct token instead of once per occurrence, and
+    the counts of tokens that fold alike are added up.
+    """
+    exact = word_count(lines)
+    folded = exact.select(fold_word("word").alias("word"), "count").filter(F.col("word") != "")
+    return folded.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
 
 
 def file_extension(path_col: str = "path"):
