@@ -28,9 +28,13 @@ def approx_distinct_words_per_file(lines: DataFrame, lg_k: int = 14) -> DataFram
     so small vocabularies come out exact; sketches merge across tasks, so a
     huge file costs one sketch per task.
     """
-    toks = words(lines, keep=("path",))
+    # explode_outer keeps files without any token (lines of spaces only): they report 0.
+    toks = lines.select("path", F.explode_outer(split_words("line")).alias("word"))
+    # The sketch ignores empty strings, and the empty token is a word: a
+    # fixed one-character prefix keeps every token distinct and non-empty.
+    keyed = F.concat(F.lit("w"), F.col("word"))
     return toks.groupBy("path").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("long").alias("distinct_words")
+        F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_k)).cast("long").alias("distinct_words")
     )
 
 

@@ -48,8 +48,14 @@ def _fs(spark: SparkSession, path: str):
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path`` (for example ``file:/data/x``), as file scans report it."""
-    p = _jvm_path(spark, path)
-    return str(_fs(spark, path).makeQualified(p).toUri().toString()).rstrip("/")
+    uri = _fs(spark, path).makeQualified(_jvm_path(spark, path)).toUri()
+    authority = uri.getRawAuthority()
+    # File scans print a URI without an empty authority ("file:/x", not "file:///x").
+    if authority:
+        text = f"{uri.getScheme()}://{authority}{uri.getRawPath()}"
+    else:
+        text = f"{uri.getScheme()}:{uri.getRawPath()}"
+    return text.rstrip("/")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
