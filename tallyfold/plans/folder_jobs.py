@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators import changes as ch
-from tallyfold.operators import keyed, salaries, similarity, sketches, staging
+from tallyfold.operators import keyed, salaries, similarity, sketches, staging, topics
 from tallyfold.operators import words as wd
 from tallyfold.plans import jobs
 from tallyfold.plans.outputs import write_tab_separated
@@ -158,6 +158,11 @@ def duplicate_file_groups(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.connected_groups(similarity.line_links(_lines(spark, folder)))
 
 
+def file_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Files clustered into eight topics by their tf-idf profiles."""
+    return topics.topic_clusters(_lines(spark, folder), k=8)
+
+
 def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded files whose bytes equal another file's."""
     return similarity.duplicate_files(_table(spark, folder, "text_files"))
