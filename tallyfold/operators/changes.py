@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.tokens import ascii_upper, trim_spaces
 from tallyfold.operators.keyed import max_key, resolve_updates
 from tallyfold.operators.ordering import number_in_order
+from tallyfold.session import checkpoint_root
 
 OPS = ("INSERT", "UPDATE", "DELETE")
 TABLE_COLUMNS = ["id", "first_name", "last_name", "salary"]
@@ -143,7 +144,10 @@ def number_inserts(inserts: DataFrame, last_id: int) -> tuple[DataFrame, int]:
 def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None = None) -> ChangeLogResult:
     """Apply all batches of ``changes`` to ``table`` in batch order (see module notes)."""
     counter = max_key(table) if last_id is None else int(last_id)
-    checked = validate_changes(changes)
+    # The validated, de-duplicated log feeds every branch below; it is
+    # checkpointed once so the de-duplication shuffle runs once.
+    checkpoint_root(changes.sparkSession)
+    checked = validate_changes(changes).checkpoint(eager=True)
     ok = checked.filter(F.col("status") == "ok")
 
     new_rows, new_last = number_inserts(ok.filter(F.col("op_norm") == "INSERT"), counter)

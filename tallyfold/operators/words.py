@@ -94,9 +94,10 @@ def word_length_histogram(lines: DataFrame) -> DataFrame:
 
 def document_frequency(lines: DataFrame) -> DataFrame:
     """Per word: number of files (distinct paths) holding it and total occurrences."""
-    per_file = count_by_key(_keyed_words(lines, "path"), ["word", "path"])
-    return per_file.groupBy("word").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("count").cast("long").alias("count")
+    # One distinct aggregate: Spark merges (word, path) partials after a
+    # single shuffle on the word.
+    return _keyed_words(lines, "path").groupBy("word").agg(
+        F.count_distinct("path").alias("files"), F.count(F.lit(1)).alias("count")
     )
 
 
@@ -140,9 +141,8 @@ def word_bigrams(lines: DataFrame) -> DataFrame:
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Line texts occurring in two or more rows: occurrences and distinct files."""
-    per_file = count_by_key(lines, ["line", "path"])
-    agg = per_file.groupBy("line").agg(
-        F.sum("count").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("files")
+    agg = lines.groupBy("line").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("path").alias("files")
     )
     return agg.filter(F.col("occurrences") >= 2)
 
