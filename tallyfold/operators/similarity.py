@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tallyfold.functions.tokens import split_words, trim_spaces
-from tallyfold.operators.ordering import running_total_before
+from tallyfold.operators.ordering import running_total_before, sorted_checkpoint
 from tallyfold.session import checkpoint_root
 
 
@@ -53,19 +53,67 @@ def file_tokens_in_order(lines: DataFrame) -> DataFrame:
 def shingles(tokens: DataFrame, n: int = 5) -> DataFrame:
     """Distinct runs of ``n`` consecutive tokens per file, as a 64-bit hash: path, sh.
 
-    Tokens are hashed to 64 bits first so the shuffle carries numbers, not
-    text.  Each token is sent to the ``n`` runs it belongs to and the runs
-    are assembled by (path, start): groups of at most ``n`` rows.
+    Tokens are hashed to 64 bits, range-partitioned and sorted by (path, t)
+    and checkpointed.  Each partition then hashes the runs that start in it
+    with numpy; the runs that cross into the next partitions are completed
+    with the first ``n - 1`` tokens of those partitions (a small table of at
+    most ``n - 1`` rows per partition).  No token is copied ``n`` times.
     """
-    hashed = tokens.select("path", "t", F.xxhash64("word").alias("wh"))
-    spread = hashed.select(
-        "path", "wh", "t", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_j")
-    ).select("path", (F.col("t") - F.col("_j")).alias("_start"), F.col("_j"), "wh")
-    runs = spread.filter(F.col("_start") >= 0).groupBy("path", "_start").agg(
-        F.sort_array(F.collect_list(F.struct("_j", "wh"))).alias("_run")
+    hashed = tokens.select("path", F.col("t").cast("long").alias("t"), F.xxhash64("word").alias("wh"))
+    ordered = sorted_checkpoint(hashed, ["path", "t"])
+    pid = F.spark_partition_id()
+    index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    heads_rows = (
+        ordered.select(pid.alias("pid"), index.alias("idx"), "path", "t", "wh")
+        .filter(F.col("idx") < n - 1)
+        .collect()
     )
-    full = runs.filter(F.size("_run") == n)
-    return full.select("path", F.xxhash64(F.transform("_run", lambda x: x["wh"])).alias("sh")).distinct()
+    heads: dict[int, list[tuple[str, int, int]]] = {}
+    for r in sorted(heads_rows, key=lambda r: (r["pid"], r["idx"])):
+        heads.setdefault(int(r["pid"]), []).append((r["path"], int(r["t"]), int(r["wh"])))
+    last_pid = max(heads) if heads else -1
+    schema = StructType([StructField("path", StringType()), StructField("sh", LongType())])
+
+    def runs(batches):
+        import numpy as np
+        import pandas as pd
+        from pyspark import TaskContext
+
+        me = TaskContext.get().partitionId()
+        frames = [pdf for pdf in batches if not pdf.empty]
+        if not frames:
+            return
+        own = pd.concat(frames, ignore_index=True)
+        tail = []
+        nxt = me + 1
+        while len(tail) < n - 1 and nxt <= last_pid:
+            tail.extend(heads.get(nxt, []))
+            nxt += 1
+        tail = tail[: n - 1]
+        if tail:
+            own_len = len(own)
+            own = pd.concat([own, pd.DataFrame(tail, columns=["path", "t", "wh"])], ignore_index=True)
+        else:
+            own_len = len(own)
+        m = len(own) - n + 1
+        if m <= 0:
+            return
+        starts = np.arange(min(m, own_len))
+        paths = own["path"].to_numpy()
+        ts = own["t"].to_numpy()
+        ok = (paths[starts] == paths[starts + n - 1]) & (ts[starts + n - 1] - ts[starts] == n - 1)
+        starts = starts[ok]
+        w = own["wh"].to_numpy().astype(np.int64).view(np.uint64)
+        h = np.zeros(len(starts), dtype=np.uint64)
+        with np.errstate(over="ignore"):
+            for j in range(n):
+                h = h * np.uint64(0x100000001B3) + w[starts + j]
+            h ^= h >> np.uint64(33)
+            h *= np.uint64(0xFF51AFD7ED558CCD)
+            h ^= h >> np.uint64(33)
+        yield pd.DataFrame({"path": paths[starts], "sh": h.view(np.int64)})
+
+    return ordered.mapInPandas(runs, schema).distinct()
 
 
 def minhash_signatures(sh: DataFrame, num_hashes: int = 256, seed: int = 7) -> DataFrame:

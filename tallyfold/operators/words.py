@@ -54,9 +54,7 @@ def sort_by_key(counts: DataFrame, key: str = "word") -> DataFrame:
     Spark compares strings by their UTF-8 bytes, unsigned, which is the
     required order.  ``pos`` is read off the sorted partitions themselves.
     """
-    return add_order_position(counts, [F.col(key).asc()], out_col="pos").select(
-        "pos", *[c for c in counts.columns]
-    )
+    return add_order_position(counts, [F.col(key).asc()], out_col="pos").select("pos", *counts.columns)
 
 
 def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
