@@ -43,6 +43,13 @@ class DeleteResult:
     missing: DataFrame
 
 
+def rows_with_keys(table: DataFrame, keys: Sequence[int], key: str = "id") -> DataFrame:
+    """Rows whose key is one of a few literal values (the filter reaches the scan)."""
+    if any(k is None for k in keys):
+        raise ValueError("a NULL key cannot be looked up")
+    return table.filter(F.col(key).isin(list(keys)))
+
+
 def lookup_by_key(requests: DataFrame, table: DataFrame, key: str = "id", columns: Sequence[str] | None = None) -> DataFrame:
     """Answer every request row with the table row it names.
 
@@ -126,11 +133,18 @@ def update_by_key(
     """Set ``columns`` on matching rows; never inserts.
 
     For each key the change with the highest ``order`` wins; a tie between
-    different changes leaves the row as it was.  A matched flag, not
+    different changes leaves the row as it was.  With no ``order`` columns a
+    batch has no order, so a key named twice raises.  A matched flag, not
     ``coalesce``, decides, so a column can be set to NULL.  Keys absent from
     the table change nothing and are returned in ``missing``; with
     ``on_missing="raise"`` they raise :class:`MissingKeyError`.
     """
+    if not order:
+        repeated = updates.groupBy(key).count().filter(F.col("count") > 1).limit(1).count()
+        if repeated:
+            raise ValueError("a key is updated twice in one unordered batch")
+        updates = updates.withColumn("_none", F.lit(0)).withColumn("_cid", F.lit(0))
+        order, change_id = ("_none",), "_cid"
     winners = resolve_updates(updates, key, columns, order, change_id)
     ties = winners.filter("tied").select(key, change_id, *order)
     apply = winners.filter(~F.col("tied")).select(
@@ -179,3 +193,49 @@ def format_rows(table: DataFrame, first: str = "first_name", last: str = "last_n
             "line"
         )
     )
+
+
+@dataclass
+class StepsResult:
+    table: DataFrame
+    last_id: int
+
+
+def apply_steps(
+    table: DataFrame,
+    steps: Sequence[tuple],
+    key: str = "id",
+    last_id: int | None = None,
+    checkpoint_every: int = 8,
+) -> StepsResult:
+    """Apply change steps in order, each to the table the previous step left.
+
+    A step is ``("insert", rows, order)``, ``("update", updates, columns)``,
+    ``("delete", keys)``, ``("delete_where", predicate)`` or
+    ``("delete_all",)``.  Inserts continue the id counter (``last_id``, else
+    the table's largest key) and later steps see their ids.  Updates and
+    deletes of absent keys raise, so a failing step returns nothing and the
+    input table is never touched.  Every ``checkpoint_every`` steps the
+    intermediate table is checkpointed to keep the plan short.
+    """
+    current = table
+    counter = max_key(table, key) if last_id is None else int(last_id)
+    for n, step in enumerate(steps, start=1):
+        kind = step[0]
+        if kind == "insert":
+            res = insert_rows(current, step[1], key, step[2] if len(step) > 2 else (), counter)
+            current, counter = res.table, res.last_id
+        elif kind == "update":
+            cols = step[2] if len(step) > 2 else [c for c in step[1].columns if c != key]
+            current = update_by_key(current, step[1], key, cols, order=(), on_missing="raise").table
+        elif kind == "delete":
+            current = delete_by_key(current, step[1], key, on_missing="raise").table
+        elif kind == "delete_where":
+            current = delete_where(current, step[1])
+        elif kind == "delete_all":
+            current = delete_all(current)
+        else:
+            raise ValueError(f"unknown step {kind!r}")
+        if n % checkpoint_every == 0:
+            current = current.checkpoint(eager=True)
+    return StepsResult(current, counter)

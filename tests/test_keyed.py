@@ -166,3 +166,38 @@ def test_unknown_column_predicate_raises(spark):
     table = spark.createDataFrame([(1, "a", "b", 1)], EMPLOYEE_SCHEMA)
     with pytest.raises(AnalysisException):
         keyed.delete_where(table, "nope > 1").collect()
+
+
+def test_literal_key_lookup_reaches_scan(spark, scratch):
+    spark.createDataFrame([(1, "a", "b", 5), (2, "c", "d", 6)], EMPLOYEE_SCHEMA).write.parquet(f"{scratch}/t")
+    df = keyed.rows_with_keys(spark.read.parquet(f"{scratch}/t"), [2, 2, 7])
+    assert rows(df) == [(2, "c", "d", 6)]
+    assert "In(id" in df._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(ValueError):
+        keyed.rows_with_keys(df, [None])
+
+
+def test_unordered_update_batch_rejects_repeats(spark):
+    table = spark.createDataFrame([(1, "a", "b", 10)], EMPLOYEE_SCHEMA)
+    twice = spark.createDataFrame([(1, 11), (1, 12)], "id BIGINT, salary INT")
+    with pytest.raises(ValueError):
+        keyed.update_by_key(table, twice, order=())
+    once = spark.createDataFrame([(1, 11)], "id BIGINT, salary INT")
+    assert rows(keyed.update_by_key(table, once, order=()).table) == [(1, "a", "b", 11)]
+
+
+def test_steps_carry_ids_and_fail_whole(spark):
+    table = spark.createDataFrame([(1, "a", "b", 10)], EMPLOYEE_SCHEMA)
+    new = spark.createDataFrame([("x", "y", 5, 0), ("z", "w", 6, 1)], "first_name STRING, last_name STRING, salary INT, ord INT")
+    steps = [
+        ("insert", new, ["ord"]),
+        ("update", spark.createDataFrame([(3, 60)], "id BIGINT, salary INT")),
+        ("delete", spark.createDataFrame([(1,)], "id BIGINT")),
+        ("insert", new.limit(1), ["ord"]),
+    ]
+    res = keyed.apply_steps(table, steps, checkpoint_every=2)
+    assert rows(res.table) == [(2, "x", "y", 5), (3, "z", "w", 60), (4, "x", "y", 5)] and res.last_id == 4
+    bad = steps + [("delete", spark.createDataFrame([(99,)], "id BIGINT"))]
+    with pytest.raises(keyed.MissingKeyError):
+        keyed.apply_steps(table, bad)
+    assert rows(table) == [(1, "a", "b", 10)]
