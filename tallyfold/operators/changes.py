@@ -21,12 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.tokens import ascii_upper, trim_spaces
 from tallyfold.operators.keyed import max_key, resolve_updates
-from tallyfold.operators.ordering import number_in_order
+from tallyfold.operators.ordering import number_in_order, previous_in_group
 from tallyfold.session import checkpoint_root
 
 OPS = ("INSERT", "UPDATE", "DELETE")
@@ -188,17 +188,16 @@ def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None =
         )
     )
 
-    # Audit: old value is the previous effective batch's value, or the row's first salary.
-    by_id = Window.partitionBy("id").orderBy("batch_id")
-    audit = (
-        effective.join(rows.select("id", F.col("salary").alias("_first")), "id")
-        .select(
-            "id",
-            "batch_id",
-            "change_id",
-            F.coalesce(F.lag("salary").over(by_id), F.col("_first")).cast("int").alias("old_salary"),
-            F.col("salary").cast("int").alias("new_salary"),
-        )
+    # Audit: old value is the previous effective batch's value, or the row's
+    # first salary.  The previous value comes from range-sorted data, not from
+    # a window per id, because one id may be updated in most batches.
+    previous = previous_in_group(effective.select("id", "batch_id", "change_id", "salary"), "id", ["batch_id"], "salary", "_prev")
+    audit = previous.join(rows.select("id", F.col("salary").alias("_first")), "id").select(
+        "id",
+        "batch_id",
+        "change_id",
+        F.coalesce(F.col("_prev"), F.col("_first")).cast("int").alias("old_salary"),
+        F.col("salary").cast("int").alias("new_salary"),
     )
 
     quarantine = _quarantine(checked, spans, winners)

@@ -159,7 +159,8 @@ def update_by_key(
             for c in table.columns
         ]
     )
-    missing = updates.join(table.select(key), key, "left_anti")
+    # One row per key: a key named by many updates is checked once.
+    missing = winners.select(key).join(table.select(key), key, "left_anti")
     if on_missing == "raise" and missing.limit(1).count():
         raise MissingKeyError("update keys not in the table")
     return UpdateResult(out, missing, ties)

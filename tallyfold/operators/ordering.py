@@ -127,3 +127,57 @@ def running_total_before(
         .withColumn(out_col, (F.col("_blk_base") + F.col("_local")).cast("long"))
         .drop("_blk", "_blk_base", "_local")
     )
+
+
+def previous_in_group(
+    df: DataFrame, key: str, order: Sequence[str], value: str, out_col: str
+) -> DataFrame:
+    """Add ``out_col``: ``value`` of the previous row of the same ``key`` by ``order``.
+
+    A window ``lag`` over each key would hold all rows of a key in one task.
+    Here the rows are range-sorted by (key, order), which splits a very
+    large key over several partitions; each partition shifts its own rows,
+    and its first row takes the value from the last row of the nearest
+    earlier non-empty partition (a small table, one row per partition).
+    """
+    ordered = sorted_checkpoint(df, [key, *order])
+    totals = partition_totals(ordered)
+    pid = F.spark_partition_id()
+    index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    last_index = F.element_at(
+        F.create_map(*[x for p, n in totals.items() for x in (F.lit(p), F.lit(n - 1))]) if totals else F.create_map(),
+        pid,
+    )
+    tails = {
+        int(r["pid"]): (r["k"], r["v"])
+        for r in ordered.select(pid.alias("pid"), F.col(key).alias("k"), F.col(value).alias("v"))
+        .filter(index == last_index)
+        .collect()
+    }
+    field = ordered.schema[value]
+    schema = StructType(list(ordered.schema.fields) + [StructField(out_col, field.dataType, True)])
+
+    def shift(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+
+        me = TaskContext.get().partitionId()
+        before = None
+        for p in range(me - 1, -1, -1):
+            if p in tails:
+                before = tails[p]
+                break
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            prev_key = pdf[key].shift(1)
+            prev_val = pdf[value].shift(1).astype(object)
+            if before is not None:
+                prev_key.iloc[0] = before[0]
+                prev_val.iloc[0] = before[1]
+            same = prev_key.astype(object) == pdf[key].astype(object)
+            out = prev_val.where(same, None)
+            before = (pdf[key].iloc[-1], pdf[value].iloc[-1])
+            yield pdf.assign(**{out_col: out})
+
+    return ordered.mapInPandas(shift, schema)

@@ -105,18 +105,19 @@ def tf_idf(lines: DataFrame) -> DataFrame:
     tf = occurrences in the file / tokens in the file; idf = ln(N / df) where
     N is the number of files and df the number of files holding the word.
 
-    The (path, word) counts are computed once.  df is a count over a window
-    per word, whose rows are one per file holding the word, so no window is
-    larger than the number of files.  File token totals come straight from
-    the lines without exploding them, and N is a scalar subquery, so the
-    plan has no cross join.
+    df is counted from the (path, word) counts with partial aggregation per
+    word, so a word found in every file costs one partial row per task, and
+    the join back on the word is split by the adaptive skew-join handling (a
+    window per word would hold one row per file in a single task).  File token totals
+    come straight from the lines, and N is a scalar subquery, so the plan has
+    no cross join.
     """
     keyed = lines.filter(F.col("path").isNotNull())
     per_file = count_by_key(words(keyed, keep=("path",)), ["path", "word"])
-    with_df = per_file.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("word")))
+    doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     file_tokens = keyed.groupBy("path").agg(F.sum(F.size(split_words("line"))).alias("file_tokens"))
     n_files = keyed.select(F.count_distinct("path")).scalar()
-    joined = with_df.join(file_tokens, "path")
+    joined = per_file.join(doc_freq, "word").join(file_tokens, "path")
     tf = F.col("count") / F.col("file_tokens")
     idf = F.ln(n_files.cast("double") / F.col("df"))
     return joined.select(

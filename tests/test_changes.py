@@ -145,3 +145,27 @@ def test_dedup_keeps_one_copy(made_up):
     _, log = made_up
     assert ch.dedup_changes(log).count() == 22
     assert ch.dedup_changes(log).filter(F.col("change_id") == 8).count() == 1
+
+
+def test_previous_in_group_splits_a_hot_key(spark):
+    from tallyfold.operators.ordering import previous_in_group
+
+    # Made-up rows: key 1 holds most of them, spread over several partitions.
+    data = [(1, b, b * 10) for b in range(1, 400)] + [(k, b, k * 100 + b) for k in range(2, 30) for b in (1, 2, 3)]
+    df = spark.createDataFrame(data, "id BIGINT, batch_id BIGINT, salary INT").repartition(7)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = previous_in_group(df, "id", ["batch_id"], "salary", "prev")
+        parts = got.rdd.getNumPartitions()
+        result = sorted(tuple(r) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = []
+    for key in sorted({d[0] for d in data}):
+        seq = sorted((d for d in data if d[0] == key), key=lambda d: d[1])
+        for i, d in enumerate(seq):
+            expected.append(d + ((seq[i - 1][2] if i else None),))
+    assert parts > 2 and result == sorted(expected)
