@@ -65,3 +65,13 @@ def test_fold_word(spark):
     df = spark.createDataFrame([(w,) for w in words], "w STRING")
     got = [r[0] for r in df.select(fold_word("w")).collect()]
     assert got == ["the", "hello", "i̇x", "", "don't", "café", "café"]
+
+
+def test_counts_sum_to_tokens_and_ignore_partitioning(spark, sf_small):
+    from tallyfold.operators.words import word_count, words
+
+    lines = spark.read.parquet(f"{sf_small}/text_lines.parquet")
+    one = sorted(tuple(r) for r in word_count(lines.repartition(1)).collect())
+    seven = sorted(tuple(r) for r in word_count(lines.repartition(7, "path")).collect())
+    assert one == seven
+    assert sum(c for _, c in one) == words(lines).count()
