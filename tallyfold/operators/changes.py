@@ -19,6 +19,7 @@ partial aggregation, independent of the number of batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -120,14 +121,22 @@ class ChangeLogResult:
     """Outcome of applying a change log.
 
     ``table``: the final rows; ``quarantine``: rejected changes with a
-    ``reason``; ``audit``: applied salary updates with old and new values;
-    ``last_id``: the id counter after the inserts.
+    ``reason``; ``audit``: applied salary updates with old and new values
+    (built on first use: it needs its own sort); ``last_id``: the id counter
+    after the inserts.
     """
 
     table: DataFrame
     quarantine: DataFrame
-    audit: DataFrame
     last_id: int
+    build_audit: Callable[[], DataFrame]
+    _audit: DataFrame | None = None
+
+    @property
+    def audit(self) -> DataFrame:
+        if self._audit is None:
+            self._audit = self.build_audit()
+        return self._audit
 
 
 def number_inserts(inserts: DataFrame, last_id: int) -> tuple[DataFrame, int]:
@@ -188,20 +197,23 @@ def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None =
         )
     )
 
-    # Audit: old value is the previous effective batch's value, or the row's
-    # first salary.  The previous value comes from range-sorted data, not from
-    # a window per id, because one id may be updated in most batches.
-    previous = previous_in_group(effective.select("id", "batch_id", "change_id", "salary"), "id", ["batch_id"], "salary", "_prev")
-    audit = previous.join(rows.select("id", F.col("salary").alias("_first")), "id").select(
-        "id",
-        "batch_id",
-        "change_id",
-        F.coalesce(F.col("_prev"), F.col("_first")).cast("int").alias("old_salary"),
-        F.col("salary").cast("int").alias("new_salary"),
-    )
+    def audit() -> DataFrame:
+        # Old value: the previous effective batch's value, or the row's first
+        # salary.  It comes from range-sorted data, not from a window per id,
+        # because one id may be updated in most batches.
+        previous = previous_in_group(
+            effective.select("id", "batch_id", "change_id", "salary"), "id", ["batch_id"], "salary", "_prev"
+        )
+        return previous.join(rows.select("id", F.col("salary").alias("_first")), "id").select(
+            "id",
+            "batch_id",
+            "change_id",
+            F.coalesce(F.col("_prev"), F.col("_first")).cast("int").alias("old_salary"),
+            F.col("salary").cast("int").alias("new_salary"),
+        )
 
     quarantine = _quarantine(checked, spans, winners)
-    return ChangeLogResult(final, quarantine, audit, new_last)
+    return ChangeLogResult(final, quarantine, new_last, audit)
 
 
 def _quarantine(checked: DataFrame, spans: DataFrame, winners: DataFrame) -> DataFrame:
