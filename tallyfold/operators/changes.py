@@ -150,8 +150,28 @@ def number_inserts(inserts: DataFrame, last_id: int) -> tuple[DataFrame, int]:
     return numbered, last_id + total
 
 
-def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None = None) -> ChangeLogResult:
-    """Apply all batches of ``changes`` to ``table`` in batch order (see module notes)."""
+@dataclass
+class Lifecycle:
+    """Every id's life under a change log.
+
+    ``checked``: validated, de-duplicated changes; ``rows``: stored and
+    inserted rows with ``born`` (NULL for stored rows, else the inserting
+    batch); ``spans``: id, born, ``died`` (first deleting batch, NULL if
+    alive); ``winners``: per (id, batch) update winner with ``tied``;
+    ``effective``: the winners that changed an existing row; ``last_id``:
+    the counter after the inserts.
+    """
+
+    checked: DataFrame
+    rows: DataFrame
+    spans: DataFrame
+    winners: DataFrame
+    effective: DataFrame
+    last_id: int
+
+
+def lifecycle(table: DataFrame, changes: DataFrame, last_id: int | None = None) -> Lifecycle:
+    """Work out each id's birth, death and effective salary updates (see module notes)."""
     counter = max_key(table) if last_id is None else int(last_id)
     # The validated, de-duplicated log feeds every branch below; it is
     # checkpointed once so the de-duplication shuffle runs once.
@@ -183,6 +203,16 @@ def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None =
         F.col("died").isNull() | (F.col("batch_id") <= F.col("died"))
     )
     effective = winners.join(spans, "id").filter(inside & ~F.col("tied"))
+    return Lifecycle(checked, rows, spans, winners, effective, new_last)
+
+
+def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None = None) -> ChangeLogResult:
+    """Apply all batches of ``changes`` to ``table`` in batch order (see module notes)."""
+    lc = lifecycle(table, changes, last_id)
+    checked, rows, spans, winners, effective, new_last = (
+        lc.checked, lc.rows, lc.spans, lc.winners, lc.effective, lc.last_id
+    )
+    first_delete = spans.filter(F.col("died").isNotNull()).select("id", "died")
 
     last_update = effective.groupBy("id").agg(F.max(F.struct("batch_id", "salary")).alias("_u"))
     final = (
@@ -237,3 +267,38 @@ def _quarantine(checked: DataFrame, spans: DataFrame, winners: DataFrame) -> Dat
         .select(*cols, F.lit("tie").alias("reason"))
     )
     return invalid.unionByName(missing).unionByName(tied)
+
+
+def employee_history(table: DataFrame, changes: DataFrame, last_id: int | None = None) -> DataFrame:
+    """Every version of every row under the change log (a slowly changing history).
+
+    One row per (id, valid_from): the stored row (valid_from NULL), an
+    inserted row (valid_from = its batch) and each effective salary update
+    (valid_from = the updating batch).  valid_to is the batch of the next
+    version of the id, else the batch that deleted it, else NULL while the
+    version is current.  The next version is found on range-sorted data, not
+    with a window per id.
+    """
+    lc = lifecycle(table, changes, last_id)
+    names = lc.rows.select("id", "first_name", "last_name", F.col("salary").alias("_first"), "born")
+    first = names.select("id", F.col("born").alias("valid_from"), F.col("_first").alias("salary"), F.lit(0).alias("_rank"))
+    later = lc.effective.select("id", F.col("batch_id").alias("valid_from"), "salary", F.lit(-1).alias("_rank"))
+    # Descending time; within one batch the update (rank -1) follows the insert.
+    versions = first.unionByName(later).withColumn(
+        "_desc", -F.coalesce(F.col("valid_from"), F.lit(-(1 << 62)))
+    )
+    # The previous row in descending order is the next version in time.
+    nxt = previous_in_group(versions, "id", ["_desc", "_rank"], "valid_from", "_next")
+    return (
+        nxt.join(names.drop("_first", "born"), "id")
+        .join(lc.spans.select("id", "died"), "id")
+        .select(
+            "id",
+            "first_name",
+            "last_name",
+            F.col("salary").cast("int").alias("salary"),
+            "valid_from",
+            F.coalesce(F.col("_next"), F.col("died")).alias("valid_to"),
+            (F.col("_next").isNull() & F.col("died").isNull()).alias("is_current"),
+        )
+    )

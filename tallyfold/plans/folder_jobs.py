@@ -348,6 +348,11 @@ def late_change_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return late.select("change_id", "batch_id", "delay_us")
 
 
+def employee_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every employee row under the change log, with its batch span."""
+    return ch.employee_history(_employee(spark, folder), _changes(spark, folder))
+
+
 def employee_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Ids added, removed or changed by applying the change log."""
     before = _employee(spark, folder)

@@ -169,3 +169,15 @@ def test_previous_in_group_splits_a_hot_key(spark):
         for i, d in enumerate(seq):
             expected.append(d + ((seq[i - 1][2] if i else None),))
     assert parts > 2 and result == sorted(expected)
+
+
+def test_history_matches_replay(spark, made_up, data_root):
+    from replay import replay_history
+
+    table, log = made_up
+    assert rows(ch.employee_history(table, log)) == replay_history(TABLE, LOG)
+    folder = os.path.join(data_root, "sf0.01")
+    emp = pq.read_table(f"{folder}/employee.parquet").to_pylist()
+    chg = pq.read_table(f"{folder}/employee_changes.parquet").to_pylist()
+    got = ch.employee_history(spark.read.parquet(f"{folder}/employee.parquet"), spark.read.parquet(f"{folder}/employee_changes.parquet"))
+    assert rows(got) == replay_history(emp, chg)
