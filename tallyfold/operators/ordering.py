@@ -34,6 +34,24 @@ def partition_totals(ordered: DataFrame, weight: Column | None = None) -> dict[i
     return {int(r["pid"]): int(r["n"] or 0) for r in rows}
 
 
+def with_partition_index(ordered: DataFrame) -> DataFrame:
+    """Add ``_pid`` (partition) and ``_idx`` (0-based row index within it).
+
+    Only meaningful on data whose partitions are fixed, such as a checkpoint:
+    a row's index is its ``monotonically_increasing_id`` minus its
+    partition's base id.
+    """
+    pid = F.spark_partition_id()
+    return ordered.withColumn("_pid", pid).withColumn(
+        "_idx", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    )
+
+
+def per_partition_table(spark, values: dict[int, int], name: str) -> DataFrame:
+    """A small table (one row per partition) of ``_pid`` and ``name``, to broadcast."""
+    return spark.createDataFrame([(int(p), int(v)) for p, v in values.items()], f"_pid INT, {name} BIGINT")
+
+
 def add_order_position(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -74,13 +92,12 @@ def number_in_order(
         running += totals[pid]
 
     if weight_col is None:
-        pid = F.spark_partition_id()
-        base = F.element_at(
-            F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) if offsets else F.create_map(),
-            pid,
+        located = with_partition_index(ordered)
+        bases = per_partition_table(ordered.sparkSession, offsets, "_base")
+        numbered = located.join(F.broadcast(bases), "_pid", "left").select(
+            *ordered.columns,
+            (F.coalesce(F.col("_base"), F.lit(start)) + F.col("_idx") + 1).cast("long").alias(out_col),
         )
-        in_partition = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-        numbered = ordered.withColumn(out_col, (F.coalesce(base, F.lit(start)) + in_partition + 1).cast("long"))
         return numbered, running - start
 
     schema = StructType(list(ordered.schema.fields) + [StructField(out_col, LongType(), False)])
@@ -142,16 +159,12 @@ def previous_in_group(
     """
     ordered = sorted_checkpoint(df, [key, *order])
     totals = partition_totals(ordered)
-    pid = F.spark_partition_id()
-    index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    last_index = F.element_at(
-        F.create_map(*[x for p, n in totals.items() for x in (F.lit(p), F.lit(n - 1))]) if totals else F.create_map(),
-        pid,
-    )
+    last_rows = per_partition_table(ordered.sparkSession, {p: n - 1 for p, n in totals.items()}, "_last")
     tails = {
-        int(r["pid"]): (r["k"], r["v"])
-        for r in ordered.select(pid.alias("pid"), F.col(key).alias("k"), F.col(value).alias("v"))
-        .filter(index == last_index)
+        int(r["_pid"]): (r["k"], r["v"])
+        for r in with_partition_index(ordered.select(F.col(key).alias("k"), F.col(value).alias("v")))
+        .join(F.broadcast(last_rows), "_pid")
+        .filter(F.col("_idx") == F.col("_last"))
         .collect()
     }
     field = ordered.schema[value]

@@ -33,7 +33,7 @@ def salary_summary(table: DataFrame) -> DataFrame:
         "total",
         "min_salary",
         "max_salary",
-        (F.col("total").cast("double") / F.col("employees")).alias("avg_salary"),
+        F.try_divide(F.col("total").cast("double"), F.col("employees")).alias("avg_salary"),
     )
 
 
