@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyfold.functions.tokens import trim_spaces
-from tallyfold.operators.ordering import number_in_order, partition_totals, sorted_checkpoint
+from tallyfold.operators.ordering import number_in_order, sorted_checkpoint
 
 
 def salary_summary(table: DataFrame) -> DataFrame:
@@ -163,7 +163,6 @@ __all__ = [
     "exact_percentiles",
     "id_gaps",
     "name_prefix_search",
-    "partition_totals",
     "salary_by_last_name",
     "salary_rank_by_last_name",
     "salary_summary",
