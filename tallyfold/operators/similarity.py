@@ -160,28 +160,50 @@ def near_duplicate_pairs(
 ) -> DataFrame:
     """Pairs of files (path_a < path_b) whose estimated Jaccard similarity reaches ``min_similarity``.
 
-    Candidates share all ``rows_per_band`` values of some band.  A bucket
-    holding many files does give every pair of them, but those pairs are the
-    answer itself (their signatures agree), not a search space.
+    Files with identical signatures (copies, above all) are first collapsed
+    to one representative, so a large group of copies does not land in the
+    same bucket of every band.  Candidates are representatives sharing all
+    ``rows_per_band`` values of some band; they are scored on their full
+    signatures.  The answer is then expanded to member files: every pair
+    inside a group of identical signatures (similarity 1.0) and every member
+    pair of two similar groups.  Those pairs are the answer itself, each
+    produced once.
     """
     sig = minhash_signatures(sh, num_hashes)
+    whole = sig.groupBy("path").agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("i", "m")))).alias("_sig"))
+    reps = whole.groupBy("_sig").agg(F.min("path").alias("rep"))
+    members = whole.join(reps, "_sig").select("path", "rep")
+    rep_sig = sig.join(reps.select(F.col("rep").alias("path")), "path")
+
     bands = (
-        sig.withColumn("_band", (F.col("i") / rows_per_band).cast("int"))
+        rep_sig.withColumn("_band", (F.col("i") / rows_per_band).cast("int"))
         .groupBy("path", "_band")
         .agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("i", "m")))).alias("_bucket"))
     )
-    a = bands.select(F.col("path").alias("path_a"), "_band", "_bucket")
-    b = bands.select(F.col("path").alias("path_b"), "_band", "_bucket")
-    cand = a.join(b, ["_band", "_bucket"]).filter(F.col("path_a") < F.col("path_b")).select("path_a", "path_b").distinct()
-    sa = sig.select(F.col("path").alias("path_a"), "i", F.col("m").alias("ma"))
-    sb = sig.select(F.col("path").alias("path_b"), "i", F.col("m").alias("mb"))
+    a = bands.select(F.col("path").alias("rep_a"), "_band", "_bucket")
+    b = bands.select(F.col("path").alias("rep_b"), "_band", "_bucket")
+    cand = a.join(b, ["_band", "_bucket"]).filter(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
+    sa = rep_sig.select(F.col("path").alias("rep_a"), "i", F.col("m").alias("ma"))
+    sb = rep_sig.select(F.col("path").alias("rep_b"), "i", F.col("m").alias("mb"))
     scored = (
-        cand.join(sa, "path_a")
-        .join(sb, ["path_b", "i"])
-        .groupBy("path_a", "path_b")
+        cand.join(sa, "rep_a")
+        .join(sb, ["rep_b", "i"])
+        .groupBy("rep_a", "rep_b")
         .agg((F.count_if(F.col("ma") == F.col("mb")) / F.lit(num_hashes)).alias("est_similarity"))
+        .filter(F.col("est_similarity") >= min_similarity)
+    )
+    ma = members.select(F.col("path").alias("pa"), F.col("rep").alias("rep_a"))
+    mb = members.select(F.col("path").alias("pb"), F.col("rep").alias("rep_b"))
+    across = scored.join(ma, "rep_a").join(mb, "rep_b").select(
+        F.least("pa", "pb").alias("path_a"), F.greatest("pa", "pb").alias("path_b"), "est_similarity"
     )
-    return scored.filter(F.col("est_similarity") >= min_similarity)
+    inside = (
+        members.select(F.col("path").alias("path_a"), "rep")
+        .join(members.select(F.col("path").alias("path_b"), "rep"), "rep")
+        .filter(F.col("path_a") < F.col("path_b"))
+        .select("path_a", "path_b", F.lit(1.0).alias("est_similarity"))
+    )
+    return across.unionByName(inside)
 
 
 def line_links(lines: DataFrame, min_length: int = 40) -> DataFrame:
@@ -197,10 +219,13 @@ def line_links(lines: DataFrame, min_length: int = 40) -> DataFrame:
 def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of the bipartite (node, path) graph: path, group_path, files.
 
-    Each path starts with itself as label; a round gives every node the
+    Each path starts with itself as label.  A round gives every node the
     smallest label of its paths and every path the smallest label of its
-    nodes.  Rounds repeat until no label changes; each round is checkpointed
-    so lineage stays short.  Only paths with at least one edge appear.
+    nodes, then lets every path jump to its label's label (pointer jumping),
+    which halves long chains each round.  Rounds repeat until no label
+    changes; each round is checkpointed so lineage stays short.  Labels are
+    paths of the same component and only ever decrease, so they end at the
+    component's smallest path.  Only paths with at least one edge appear.
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
@@ -209,15 +234,19 @@ def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         node_label = edges.join(labels, "path").groupBy("node").agg(F.min("label").alias("nl"))
         proposed = edges.join(node_label, "node").groupBy("path").agg(F.min("nl").alias("pl"))
-        updated = (
-            labels.join(proposed, "path", "left")
-            .select("path", F.least("label", F.coalesce("pl", "label")).alias("label"))
+        spread = labels.join(proposed, "path", "left").select(
+            "path", F.least("label", F.coalesce("pl", "label")).alias("label")
+        )
+        hop = spread.select(F.col("path").alias("label"), F.col("label").alias("hop"))
+        jumped = (
+            spread.join(hop, "label", "left")
+            .select("path", F.least("label", F.coalesce("hop", "label")).alias("label"))
             .checkpoint(eager=True)
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "path").filter(
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "path").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()
-        labels = updated
+        labels = jumped
         if not changed:
             break
     else:

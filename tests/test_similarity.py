@@ -71,3 +71,30 @@ def test_tokens_are_numbered_through_the_file(spark):
     df = spark.createDataFrame([("/f", 1, "a b"), ("/f", 2, "   "), ("/f", 3, ""), ("/f", 4, "c")], "path STRING, line_no BIGINT, line STRING")
     got = rows(sim.file_tokens_in_order(df))
     assert got == [("/f", 0, "a"), ("/f", 1, "b"), ("/f", 2, ""), ("/f", 3, "c")]
+
+
+def test_long_chain_needs_few_rounds(spark):
+    long = "z" * 50
+    n = 200
+    lines = [(f"/q{i:04d}", f"{long}{i}") for i in range(n)] + [(f"/q{i + 1:04d}", f"{long}{i}") for i in range(n - 1)]
+    df = spark.createDataFrame(lines, "path STRING, line STRING")
+    got = rows(sim.connected_groups(sim.line_links(df), max_rounds=20))
+    assert len(got) == n and {g for _, g, _ in got} == {"/q0000"}
+
+
+def test_copy_groups_expand_to_all_pairs(spark):
+    rnd = random.Random(9)
+    vocab = [f"v{i}" for i in range(500)]
+    base = [rnd.choice(vocab) for _ in range(300)]
+    near = base[:295] + ["x1", "x2", "x3", "x4", "x5"]
+    files = {f"/copy{i}": base for i in range(4)}
+    files.update({f"/near{i}": near for i in range(2)})
+    files["/other"] = [rnd.choice(vocab) for _ in range(300)]
+    lines = [(p, 1, " ".join(t)) for p, t in files.items()]
+    df = spark.createDataFrame(lines, "path STRING, line_no BIGINT, line STRING")
+    got = {(r[0], r[1]): r[2] for r in sim.near_duplicate_pairs(sim.shingles(sim.file_tokens_in_order(df))).collect()}
+    names = sorted(p for p in files if p != "/other")
+    expected_pairs = {(a, b) for i, a in enumerate(names) for b in names[i + 1:]}
+    assert set(got) == expected_pairs
+    assert all(got[(a, b)] == 1.0 for a, b in got if a[:5] == b[:5])
+    assert all(0.85 <= v <= 1.0 for v in got.values())
