@@ -1,4 +1,4 @@
-"""A plain, row-by-row replay of a change log, used as the reference in tests."""
+"""A plain, row-by-row replay of a change log, giving the expected results in tests."""
 
 from __future__ import annotations
 
