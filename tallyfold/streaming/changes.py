@@ -86,7 +86,10 @@ def watermarked_change_counts(
 
     Event time is ``changed_at``.  Rows older than the watermark are dropped
     by Spark, copies within it are de-duplicated, and each closed hour is
-    appended once to a Parquet sink (exactly once with the checkpoint).
+    appended once to a Parquet sink (exactly once with the checkpoint).  With
+    two stateful steps Spark judges lateness against the previous
+    micro-batch's watermark, so a row is dropped from the batch after the one
+    that moved the watermark past it.
     """
     stream = change_stream(spark, src).withColumn("event_time", F.col("changed_at").cast("timestamp"))
     counted = (
