@@ -23,6 +23,7 @@ from tallyfold.plans import jobs
 from tallyfold.plans.outputs import write_tab_separated
 from tallyfold.session import new_work_dir
 from tallyfold.sources.tables import EMPLOYEE_SCHEMA, conform, table_scan
+from tallyfold.sources.text import split_text_column
 
 CHANGE_COLUMNS = [
     "change_id", "batch_id", "seq", "op", "id", "first_name", "last_name", "salary", "changed_at", "received_at",
@@ -45,8 +46,25 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "employee_changes")
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that came out in fewer partitions than the cluster has cores.
+
+    A table stored as a single row group is read by one task; a round-robin
+    repartition lets every core tokenize.  Scans with enough splits (any
+    large table) are left alone, so nothing extra is shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 # ---- text lines -------------------------------------------------------------
 
+def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word frequencies over the documents table, each text split into lines."""
+    docs = _spread(_table(spark, folder, "documents").select("doc_id", "text"))
+    return wd.word_count(split_text_column(docs, "text", line_numbers=False))
+
+
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Every token of every line: path, offset, pos, word."""
     return wd.tokenize(_lines(spark, folder))
@@ -411,6 +429,16 @@ TOKENS_SQL = _TOKENS_CTE + 'SELECT path, "offset", CAST(pos AS INTEGER) AS pos,
 
 WORD_COUNTS_SQL = _TOKENS_CTE + "SELECT word, \"count\" FROM counts"
 
+DOCUMENT_WORD_COUNTS_SQL = r"""
+WITH lines AS (
+  SELECT unnest(regexp_split_to_array(regexp_replace(text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS line
+  FROM documents WHERE text <> ''),
+words AS (
+  SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word
+  FROM lines WHERE line = '' OR rtrim(line, ' ') <> '')
+SELECT word, count(*) AS "count" FROM words GROUP BY word
+"""
+
 LINES_PER_PATH_SQL = 'SELECT path, count(*) AS "count" FROM text_lines GROUP BY path'
 
 SORTED_WORD_COUNTS_SQL = _TOKENS_CTE + (

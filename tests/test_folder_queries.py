@@ -10,11 +10,12 @@ import pytest
 
 from tallyfold.plans import folder_jobs as fj
 
-TABLES = ["text_lines", "text_files", "employee", "employee_changes", "employee_staging", "lookup_keys"]
+TABLES = ["text_lines", "text_files", "employee", "employee_changes", "employee_staging", "lookup_keys", "documents"]
 
 CASES = {
     "tokenize": (fj.tokenize, fj.TOKENS_SQL),
     "word_count": (fj.word_count, fj.WORD_COUNTS_SQL),
+    "document_word_count": (fj.document_word_count, fj.DOCUMENT_WORD_COUNTS_SQL),
     "count_by_key": (fj.count_by_key, fj.LINES_PER_PATH_SQL),
     "sort_by_key": (fj.sort_by_key, fj.SORTED_WORD_COUNTS_SQL),
     "text_sink": (fj.text_sink, fj.TAB_SEPARATED_COUNTS_SQL),
@@ -92,3 +93,14 @@ def test_query_matches_statement(spark, folder, duck, name):
     expected = as_rows(duck.execute(sql).fetchall())
     assert len(df.columns) == len(duck.execute(sql).description)
     assert as_rows(df.collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "scale, words, tokens, the",
+    [("sf0.001", 27_782, 79_047, 2_475), ("sf0.01", 93_796, 390_171, 11_605)],
+)
+def test_document_word_count_totals(spark, data_root, scale, words, tokens, the):
+    counts = fj.document_word_count(spark, os.path.join(data_root, scale))
+    row = counts.agg({"count": "sum", "word": "count"}).first()
+    assert (row["count(word)"], row["sum(count)"]) == (words, tokens)
+    assert counts.filter("word = 'the'").first()["count"] == the
