@@ -169,7 +169,10 @@ def near_duplicate_pairs(
     pair of two similar groups.  Those pairs are the answer itself, each
     produced once.
     """
-    sig = minhash_signatures(sh, num_hashes)
+    # The signatures feed several branches below; checkpoint them so the
+    # hashing runs once.
+    checkpoint_root(sh.sparkSession)
+    sig = minhash_signatures(sh, num_hashes).checkpoint(eager=True)
     whole = sig.groupBy("path").agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("i", "m")))).alias("_sig"))
     reps = whole.groupBy("_sig").agg(F.min("path").alias("rep"))
     members = whole.join(reps, "_sig").select("path", "rep")
