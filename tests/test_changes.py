@@ -181,3 +181,11 @@ def test_history_matches_replay(spark, made_up, data_root):
     chg = pq.read_table(f"{folder}/employee_changes.parquet").to_pylist()
     got = ch.employee_history(spark.read.parquet(f"{folder}/employee.parquet"), spark.read.parquet(f"{folder}/employee_changes.parquet"))
     assert rows(got) == replay_history(emp, chg)
+
+
+def test_failed_job_leaves_no_result(spark, made_up, scratch):
+    table, _ = made_up
+    table.write.parquet(f"{scratch}/employee")
+    with pytest.raises(Exception):
+        jobs.apply_change_log_job(spark, f"{scratch}/employee", f"{scratch}/no-such-log", f"{scratch}/new", f"{scratch}/q")
+    assert not os.path.exists(f"{scratch}/new") and not os.path.exists(f"{scratch}/q")
