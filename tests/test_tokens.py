@@ -75,3 +75,27 @@ def test_counts_sum_to_tokens_and_ignore_partitioning(spark, sf_small):
     seven = sorted(tuple(r) for r in word_count(lines.repartition(7, "path")).collect())
     assert one == seven
     assert sum(c for _, c in one) == words(lines).count()
+
+
+def test_case_folded_counts_match_plain_python(spark, sf_small):
+    import collections
+    import unicodedata
+
+    import pyarrow.parquet as pq
+
+    from tallyfold.operators.words import case_folded_word_count
+
+    def fold(word):
+        word = word.lower()
+        start, end = 0, len(word)
+        while start < end and unicodedata.category(word[start]).startswith("P"):
+            start += 1
+        while end > start and unicodedata.category(word[end - 1]).startswith("P"):
+            end -= 1
+        return word[start:end]
+
+    path = f"{sf_small}/text_lines.parquet"
+    lines = [r["line"] for r in pq.read_table(path, columns=["line"]).to_pylist() if r["line"] is not None]
+    expected = collections.Counter(f for line in lines for w in java_split(line) for f in [fold(w)] if f)
+    got = dict(tuple(r) for r in case_folded_word_count(spark.read.parquet(path)).collect())
+    assert got == dict(expected)
