@@ -189,3 +189,19 @@ def test_failed_job_leaves_no_result(spark, made_up, scratch):
     with pytest.raises(Exception):
         jobs.apply_change_log_job(spark, f"{scratch}/employee", f"{scratch}/no-such-log", f"{scratch}/new", f"{scratch}/q")
     assert not os.path.exists(f"{scratch}/new") and not os.path.exists(f"{scratch}/q")
+
+
+def test_snapshot_diff_matches_replay(spark, made_up):
+    from tallyfold.plans.folder_jobs import snapshot_diff
+
+    table, log = made_up
+    after = ch.apply_change_log(table, log).table
+    before_rows = {r["id"]: tuple(r.values()) for r in TABLE}
+    after_rows = {r[0]: r for r in replay(TABLE, LOG)[0]}
+    expected = sorted(
+        [(i, "added") for i in after_rows if i not in before_rows]
+        + [(i, "removed") for i in before_rows if i not in after_rows]
+        + [(i, "changed") for i in before_rows if i in after_rows and before_rows[i] != after_rows[i]],
+        key=repr,
+    )
+    assert rows(snapshot_diff(table, after)) == expected
