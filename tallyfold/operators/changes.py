@@ -209,15 +209,11 @@ def lifecycle(table: DataFrame, changes: DataFrame, last_id: int | None = None)
 def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None = None) -> ChangeLogResult:
     """Apply all batches of ``changes`` to ``table`` in batch order (see module notes)."""
     lc = lifecycle(table, changes, last_id)
-    checked, rows, spans, winners, effective, new_last = (
-        lc.checked, lc.rows, lc.spans, lc.winners, lc.effective, lc.last_id
-    )
-    first_delete = spans.filter(F.col("died").isNotNull()).select("id", "died")
-
+    rows, effective = lc.rows, lc.effective
+    alive = lc.spans.filter(F.col("died").isNull()).select("id")
     last_update = effective.groupBy("id").agg(F.max(F.struct("batch_id", "salary")).alias("_u"))
     final = (
-        rows.join(first_delete, "id", "left")
-        .filter(F.col("died").isNull())
+        rows.join(alive, "id", "left_semi")
         .join(last_update, "id", "left")
         .select(
             "id",
@@ -242,8 +238,8 @@ def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None =
             F.col("salary").cast("int").alias("new_salary"),
         )
 
-    quarantine = _quarantine(checked, spans, winners)
-    return ChangeLogResult(final, quarantine, new_last, audit)
+    quarantine = _quarantine(lc.checked, lc.spans, lc.winners)
+    return ChangeLogResult(final, quarantine, lc.last_id, audit)
 
 
 def _quarantine(checked: DataFrame, spans: DataFrame, winners: DataFrame) -> DataFrame:
