@@ -8,7 +8,8 @@ and return what they wrote, read back.
 Tables: ``text_lines`` (path, offset, line), ``text_files`` (path,
 modified_at, content), ``employee`` (id, first_name, last_name, salary),
 ``employee_changes`` (the change log), ``employee_staging`` (raw exported
-records) and ``lookup_keys`` (request_id, id, requested_at).
+records), ``lookup_keys`` (request_id, id, requested_at) and ``documents``
+(doc_id, text).
 """
 
 from __future__ import annotations
