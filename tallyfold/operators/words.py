@@ -126,16 +126,16 @@ def tf_idf(lines: DataFrame) -> DataFrame:
 
 
 def word_bigrams(lines: DataFrame) -> DataFrame:
-    """Counts of adjacent token pairs within a line: first, second, count."""
-    toks = split_words("line")
-    pairs = F.arrays_zip(
-        F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))),
-        F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))),
-    )
-    exploded = lines.select(F.explode(pairs).alias("p")).select(
-        F.col("p").getField("0").alias("first"), F.col("p").getField("1").alias("second")
+    """Counts of adjacent token pairs within a line: first, second, count.
+
+    Each line's token array is indexed directly (positions 1..n-1 and the
+    token after each), so no array of pairs is built.
+    """
+    toks = lines.select(split_words("line").alias("_t")).filter(F.size("_t") > 1)
+    pairs = toks.select("_t", F.explode(F.sequence(F.lit(1), F.size("_t") - 1)).alias("_i")).select(
+        F.element_at("_t", F.col("_i")).alias("first"), F.element_at("_t", F.col("_i") + 1).alias("second")
     )
-    return count_by_key(exploded, ["first", "second"])
+    return count_by_key(pairs, ["first", "second"])
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
