@@ -50,27 +50,36 @@ def file_tokens_in_order(lines: DataFrame) -> DataFrame:
     )
 
 
-def shingles(tokens: DataFrame, n: int = 5) -> DataFrame:
+def file_tokens(lines: DataFrame) -> DataFrame:
+    """Tokens with their place in the file: path, line_no, pos, word (needs line numbers)."""
+    return lines.select("path", "line_no", F.posexplode(split_words("line")).alias("pos", "word"))
+
+
+def shingles(tokens: DataFrame, n: int = 5, order: tuple[str, ...] = ("line_no", "pos")) -> DataFrame:
     """Distinct runs of ``n`` consecutive tokens per file, as a 64-bit hash: path, sh.
 
-    Tokens are hashed to 64 bits, range-partitioned and sorted by (path, t)
-    and checkpointed.  Each partition then hashes the runs that start in it
-    with numpy; the runs that cross into the next partitions are completed
-    with the first ``n - 1`` tokens of those partitions (a small table of at
-    most ``n - 1`` rows per partition).  No token is copied ``n`` times.
+    ``tokens`` holds every token of each file with columns that order them
+    within the file (``order``).  Tokens are hashed to 64 bits,
+    range-partitioned and sorted by path and order, and checkpointed; in
+    that order a file's tokens are contiguous, so a run is ``n`` rows of the
+    same path.  Each partition hashes the runs that start in it with numpy;
+    runs crossing into the next partitions are completed with the first
+    ``n - 1`` tokens of those partitions (at most ``n - 1`` rows per
+    partition).  No token is copied ``n`` times and no global token number
+    is needed.
     """
-    hashed = tokens.select("path", F.col("t").cast("long").alias("t"), F.xxhash64("word").alias("wh"))
-    ordered = sorted_checkpoint(hashed, ["path", "t"])
+    hashed = tokens.select("path", *order, F.xxhash64("word").alias("wh"))
+    ordered = sorted_checkpoint(hashed, ["path", *order]).select("path", "wh")
     pid = F.spark_partition_id()
     index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     heads_rows = (
-        ordered.select(pid.alias("pid"), index.alias("idx"), "path", "t", "wh")
+        ordered.select(pid.alias("pid"), index.alias("idx"), "path", "wh")
         .filter(F.col("idx") < n - 1)
         .collect()
     )
-    heads: dict[int, list[tuple[str, int, int]]] = {}
+    heads: dict[int, list[tuple[str, int]]] = {}
     for r in sorted(heads_rows, key=lambda r: (r["pid"], r["idx"])):
-        heads.setdefault(int(r["pid"]), []).append((r["path"], int(r["t"]), int(r["wh"])))
+        heads.setdefault(int(r["pid"]), []).append((r["path"], int(r["wh"])))
     last_pid = max(heads) if heads else -1
     schema = StructType([StructField("path", StringType()), StructField("sh", LongType())])
 
@@ -90,19 +99,16 @@ def shingles(tokens: DataFrame, n: int = 5) -> DataFrame:
             tail.extend(heads.get(nxt, []))
             nxt += 1
         tail = tail[: n - 1]
+        own_len = len(own)
         if tail:
-            own_len = len(own)
-            own = pd.concat([own, pd.DataFrame(tail, columns=["path", "t", "wh"])], ignore_index=True)
-        else:
-            own_len = len(own)
+            own = pd.concat([own, pd.DataFrame(tail, columns=["path", "wh"])], ignore_index=True)
         m = len(own) - n + 1
         if m <= 0:
             return
         starts = np.arange(min(m, own_len))
         paths = own["path"].to_numpy()
-        ts = own["t"].to_numpy()
-        ok = (paths[starts] == paths[starts + n - 1]) & (ts[starts + n - 1] - ts[starts] == n - 1)
-        starts = starts[ok]
+        # Sorted by path, so equal paths at both ends mean one file throughout.
+        starts = starts[paths[starts] == paths[starts + n - 1]]
         w = own["wh"].to_numpy().astype(np.int64).view(np.uint64)
         h = np.zeros(len(starts), dtype=np.uint64)
         with np.errstate(over="ignore"):

@@ -58,7 +58,7 @@ def test_near_duplicates_against_brute_force(spark):
         for n, start in enumerate(range(0, len(toks), 17)):
             lines.append((path, n + 1, " ".join(toks[start:start + 17])))
     df = spark.createDataFrame(lines, "path STRING, line_no BIGINT, line STRING")
-    got = {(r[0], r[1]): r[2] for r in sim.near_duplicate_pairs(sim.shingles(sim.file_tokens_in_order(df))).collect()}
+    got = {(r[0], r[1]): r[2] for r in sim.near_duplicate_pairs(sim.shingles(sim.file_tokens(df))).collect()}
     sh = {p: {tuple(t[i:i + 5]) for i in range(len(t) - 4)} for p, t in files.items() if len(t) >= 5}
     names = sorted(sh)
     exact = {(a, b): jaccard(sh[a], sh[b]) for i, a in enumerate(names) for b in names[i + 1:]}
@@ -92,9 +92,19 @@ def test_copy_groups_expand_to_all_pairs(spark):
     files["/other"] = [rnd.choice(vocab) for _ in range(300)]
     lines = [(p, 1, " ".join(t)) for p, t in files.items()]
     df = spark.createDataFrame(lines, "path STRING, line_no BIGINT, line STRING")
-    got = {(r[0], r[1]): r[2] for r in sim.near_duplicate_pairs(sim.shingles(sim.file_tokens_in_order(df))).collect()}
+    got = {(r[0], r[1]): r[2] for r in sim.near_duplicate_pairs(sim.shingles(sim.file_tokens(df))).collect()}
     names = sorted(p for p in files if p != "/other")
     expected_pairs = {(a, b) for i, a in enumerate(names) for b in names[i + 1:]}
     assert set(got) == expected_pairs
     assert all(got[(a, b)] == 1.0 for a, b in got if a[:5] == b[:5])
     assert all(0.85 <= v <= 1.0 for v in got.values())
+
+
+def test_shingles_from_global_positions_agree(spark):
+    df = spark.createDataFrame(
+        [("/f", 1, "a b c"), ("/f", 2, "   "), ("/f", 3, "d"), ("/f", 4, "e f g"), ("/g", 1, "a b c d e")],
+        "path STRING, line_no BIGINT, line STRING",
+    )
+    by_line = rows(sim.shingles(sim.file_tokens(df)))
+    by_index = rows(sim.shingles(sim.file_tokens_in_order(df), order=("t",)))
+    assert by_line == by_index and len([p for p, _ in by_line if p == "/f"]) == 3
