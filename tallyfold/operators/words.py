@@ -71,14 +71,34 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     return ranked.select("rank", "word", "count")
 
 
+def path_codes(lines: DataFrame) -> DataFrame | None:
+    """Distinct paths with a 64-bit code (``path_id``), or None if two paths share a code.
+
+    Grouping and shuffling a number instead of a path string keeps hash
+    aggregation on fixed-width buffers and shrinks shuffle rows.  The code is
+    a hash of the path, so the token side needs no join; one small
+    aggregation over the distinct paths proves the codes unique.
+    """
+    codes = lines.select("path").filter(F.col("path").isNotNull()).distinct().withColumn("path_id", F.xxhash64("path"))
+    check = codes.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("path_id").alias("k")).first()
+    return codes if check["n"] == check["k"] else None
+
+
 def hapax_words(lines: DataFrame) -> DataFrame:
     """Words occurring exactly once, with the path and offset of that line."""
-    toks = words(lines, keep=("path", "offset"))
-    # any_value is exact here: a word kept below has exactly one occurrence.
+    codes = path_codes(lines)
+    if codes is None:
+        toks = words(lines, keep=("path", "offset"))
+        # any_value is exact here: a word kept below has exactly one occurrence.
+        agg = toks.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.any_value(F.struct("path", "offset")).alias("at"))
+        return agg.filter(F.col("n") == 1).select("word", "at.path", "at.offset")
+    toks = words(lines.withColumn("path_id", F.xxhash64("path")), keep=("path_id", "offset"))
+    # min is exact here: a word kept below has exactly one occurrence.  Both
+    # buffers are numbers, so Spark keeps to hash aggregation.
     agg = toks.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), F.any_value(F.struct("path", "offset")).alias("at")
+        F.count(F.lit(1)).alias("n"), F.min("path_id").alias("path_id"), F.min("offset").alias("offset")
     )
-    return agg.filter(F.col("n") == 1).select("word", "at.path", "at.offset")
+    return agg.filter(F.col("n") == 1).join(codes, "path_id").select("word", "path", "offset")
 
 
 def word_length_histogram(lines: DataFrame) -> DataFrame:

@@ -50,3 +50,14 @@ def test_no_single_partition_window_in_numbering(spark):
     new = spark.createDataFrame([(f"n{i}", "x", i) for i in range(100)], "first_name STRING, last_name STRING, salary INT")
     res = keyed.insert_rows(spark.createDataFrame([], EMPLOYEE_SCHEMA), new, order=["salary"])
     assert "Window" not in plan(res.inserted)
+
+
+def test_hapax_uses_hash_aggregation_and_has_a_fallback(spark, sf_small, monkeypatch):
+    from tallyfold.operators import words as wd
+
+    lines = spark.read.parquet(os.path.join(sf_small, "text_lines.parquet"))
+    coded = wd.hapax_words(lines)
+    assert "SortAggregate" not in plan(coded)
+    monkeypatch.setattr(wd, "path_codes", lambda _lines: None)
+    fallback = wd.hapax_words(lines)
+    assert sorted(tuple(r) for r in coded.collect()) == sorted(tuple(r) for r in fallback.collect())
