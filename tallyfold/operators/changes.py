@@ -194,11 +194,13 @@ def lifecycle(table: DataFrame, changes: DataFrame, last_id: int | None = None)
         .groupBy("id")
         .agg(F.min("batch_id").alias("died"))
     )
-    spans = life.join(first_delete, "id", "left")
+    # spans and winners feed the table, the quarantine and the audit, so they
+    # are checkpointed (one row per id, one per updated (id, batch)).
+    spans = life.join(first_delete, "id", "left").checkpoint(eager=True)
 
     # Per (id, batch) update winner; effective when inside the id's life and not tied.
     upd = ok.filter(F.col("op_norm") == "UPDATE")
-    winners = resolve_updates(upd, "id", ["salary"], ["seq"], "change_id", group=["batch_id"])
+    winners = resolve_updates(upd, "id", ["salary"], ["seq"], "change_id", group=["batch_id"]).checkpoint(eager=True)
     inside = (F.col("born").isNull() | (F.col("batch_id") >= F.col("born"))) & (
         F.col("died").isNull() | (F.col("batch_id") <= F.col("died"))
     )
