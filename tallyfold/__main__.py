@@ -1,6 +1,6 @@
 """Command-line entry point for the main jobs, for use with spark-submit.
 
-    spark-submit --py-files tallyfold.zip -m tallyfold word-count SRC DEST
+    spark-submit --py-files tallyfold.zip tallyfold/__main__.py word-count SRC DEST
     python -m tallyfold word-count SRC DEST
     python -m tallyfold apply-changes TABLE CHANGES DEST QUARANTINE [--last-id N]
     python -m tallyfold listing TABLE DEST
