@@ -91,7 +91,11 @@ def watermarked_change_counts(
     micro-batch's watermark, so a row is dropped from the batch after the one
     that moved the watermark past it.
     """
-    stream = change_stream(spark, src).withColumn("event_time", F.col("changed_at").cast("timestamp"))
+    # changed_at is a UTC wall-clock time without zone; read it as UTC whatever
+    # the session time zone.
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    utc = F.convert_timezone(F.lit("UTC"), F.lit(session_tz), F.col("changed_at")).cast("timestamp")
+    stream = change_stream(spark, src).withColumn("event_time", utc)
     counted = (
         stream.withWatermark("event_time", delay)
         .dropDuplicatesWithinWatermark(["change_id"])
