@@ -55,6 +55,15 @@ def file_tokens(lines: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", F.posexplode(split_words("line")).alias("pos", "word"))
 
 
+def scan_tokens(raw: DataFrame) -> DataFrame:
+    """Tokens of raw scanned lines in file order: path, block_start, row_id, pos, word.
+
+    (block_start, row_id, pos) orders a file's tokens without numbering its
+    lines, so shingles can be built straight from the scan.
+    """
+    return raw.select("path", "block_start", "row_id", F.posexplode(split_words("line")).alias("pos", "word"))
+
+
 def shingles(tokens: DataFrame, n: int = 5, order: tuple[str, ...] = ("line_no", "pos")) -> DataFrame:
     """Distinct runs of ``n`` consecutive tokens per file, as a 64-bit hash: path, sh.
 

@@ -108,3 +108,22 @@ def test_shingles_from_global_positions_agree(spark):
     by_line = rows(sim.shingles(sim.file_tokens(df)))
     by_index = rows(sim.shingles(sim.file_tokens_in_order(df), order=("t",)))
     assert by_line == by_index and len([p for p, _ in by_line if p == "/f"]) == 3
+
+
+def test_shingles_from_scan_order_match_line_order(spark, scratch):
+    import os
+
+    from tallyfold.sources.text import raw_lines, text_scan
+
+    os.makedirs(f"{scratch}/in", exist_ok=True)
+    words = [f"w{i % 37}" for i in range(4000)]
+    with open(f"{scratch}/in/big.txt", "w") as fh:
+        fh.write("\n".join(" ".join(words[i:i + 7]) for i in range(0, len(words), 7)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        by_scan = rows(sim.shingles(sim.scan_tokens(raw_lines(spark, f"{scratch}/in")), order=("block_start", "row_id", "pos")))
+        by_line = rows(sim.shingles(sim.file_tokens(text_scan(spark, f"{scratch}/in"))))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert by_scan == by_line and len(by_scan) > 30
