@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -76,10 +75,11 @@ def number_in_order(
 ) -> tuple[DataFrame, int]:
     """Like :func:`add_order_position`, also returning the grand total of the weights.
 
-    Unweighted numbering stays inside the JVM: after the checkpoint a row's
-    index within its partition is its ``monotonically_increasing_id`` minus
-    the partition's base id, and the partition offsets are a small literal
-    map.  Weighted running totals use an Arrow batch function per partition.
+    Numbering stays inside the JVM: after the checkpoint a row's index within
+    its partition is its ``monotonically_increasing_id`` minus the
+    partition's base id, and the partition offsets come from a broadcast
+    table with one row per partition.  Weighted running totals add a window
+    over each original partition.
     """
     ordered = sorted_checkpoint(df, order)
     weight = None if weight_col is None else F.col(weight_col)
@@ -99,18 +99,18 @@ def number_in_order(
         )
         return numbered, running - start
 
-    schema = StructType(list(ordered.schema.fields) + [StructField(out_col, LongType(), False)])
-
-    def number(batches):
-        base = offsets.get(TaskContext.get().partitionId(), start)
-        for pdf in batches:
-            steps = pdf[weight_col].fillna(0).astype("int64")
-            cum = base + steps.cumsum()
-            if len(cum):
-                base = int(cum.iloc[-1])
-            yield pdf.assign(**{out_col: cum.astype("int64")})
-
-    return ordered.mapInPandas(number, schema), running - start
+    # Weighted: a running sum inside each original partition (tagged before
+    # any shuffle, so each window holds one bounded range of the sort), plus
+    # the partition's offset from a broadcast table.
+    located = with_partition_index(ordered)
+    inside = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    bases = per_partition_table(ordered.sparkSession, offsets, "_base")
+    numbered = (
+        located.withColumn("_run", F.sum(F.coalesce(F.col(weight_col), F.lit(0)).cast("long")).over(inside))
+        .join(F.broadcast(bases), "_pid", "left")
+        .select(*ordered.columns, (F.coalesce(F.col("_base"), F.lit(start)) + F.col("_run")).cast("long").alias(out_col))
+    )
+    return numbered, running - start
 
 
 def running_total_before(

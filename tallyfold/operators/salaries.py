@@ -81,18 +81,15 @@ def exact_percentiles(table: DataFrame, column: str, ps: Sequence[float]) -> Dat
     """
     levels = table.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     cum, n = number_in_order(levels, [F.col(column).asc()], out_col="_cum", weight_col="_n")
-    picks = []
-    for p in ps:
-        need = max(1, math.ceil(p * n)) if n else 1
-        picks.append(
-            cum.filter(F.col("_cum") >= need)
-            .agg(F.min(column).alias(column))
-            .select(F.lit(float(p)).alias("p"), F.col(column))
-        )
-    out = picks[0]
-    for extra in picks[1:]:
-        out = out.unionByName(extra)
-    return out
+    needs = [max(1, math.ceil(p * n)) if n else 1 for p in ps]
+    # One pass: for each p the smallest value whose running count reaches its rank.
+    picked = cum.agg(
+        *[F.min(F.when(F.col("_cum") >= need, F.col(column))).alias(f"_q{i}") for i, need in enumerate(needs)]
+    )
+    pairs = F.array(
+        *[F.struct(F.lit(float(p)).alias("p"), F.col(f"_q{i}").alias(column)) for i, p in enumerate(ps)]
+    )
+    return picked.select(F.explode(pairs).alias("_r")).select("_r.p", f"_r.{column}")
 
 
 def approx_percentiles(table: DataFrame, column: str, ps: Sequence[float], accuracy: int = 10000) -> DataFrame:
