@@ -7,7 +7,7 @@ its number of leading zeros and ten bits behind them.  Four registers form a
 band; documents that share a band are compared, first by signature, then by
 their sets.
 
-Equal sets are one node from the start.  Not every pair of a band's documents
+Equal sets are one node from the start, named by their smallest doc_id.  Not every pair of a band's documents
 is compared: each is first linked to the band's smallest node, and only pairs
 whose documents still lie in different groups are compared after that, so a
 large group costs in proportion to its size and no link between groups is lost.
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import read_table
-from tallyfold.operators.similarity import connected_groups
+from tallyfold.llm.components import connected
+from tallyfold.llm.storage import without_old_shuffles
 from tallyfold.session import checkpoint_root
 
 REGISTERS, BAND = 128, 4
@@ -28,28 +29,17 @@ CHANCE = 0.17 / 1024
 #: How far an estimate may lie below the similarity asked for; over five standard deviations.
 SLACK = 0.2
 
-SIGNED = "doc_id BIGINT, n_shingles BIGINT, node BINARY, bands ARRAY<BIGINT>"
-
-
-def _node(values, ends, i) -> bytes:
-    """Names a shingle set: two independent 64-bit sums over its hashes."""
-    import numpy as np
-
-    from tallyfold.llm.word_hashes import mixed
-
-    own = values[ends[i]:ends[i + 1]]
-    with np.errstate(over="ignore"):
-        return own.sum(dtype=np.uint64).tobytes() + mixed(own ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64).tobytes()
+SIGNED = "doc_id BIGINT, n_shingles BIGINT, sum_a BIGINT, sum_b BIGINT, bands ARRAY<BIGINT>"
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, node (names the shingle set) and bands of each document; no bands without words."""
+    """doc_id, n_shingles, bands and two sums that tell shingle sets apart; no bands without words."""
 
     def sign(batches):
         import numpy as np
         import pyarrow as pa
 
-        from tallyfold.llm.word_hashes import shingle_sets, text_slices, word_hashes
+        from tallyfold.llm.word_hashes import mixed, shingle_sets, text_slices, word_hashes
 
         chosen = np.random.Generator(np.random.PCG64(5)).integers(1, 2**63, (REGISTERS, 2), dtype=np.uint64)
         for batch in batches:
@@ -59,7 +49,11 @@ def signatures(documents: DataFrame) -> DataFrame:
                 sizes = np.diff(ends)
                 full = np.flatnonzero(sizes)
                 registers = np.zeros((len(sizes), REGISTERS), np.uint16)
+                sums = np.zeros((2, len(sizes)), np.uint64)
                 with np.errstate(over="ignore"):
+                    if len(full):
+                        sums[0, full] = np.add.reduceat(values, ends[:-1][full])
+                        sums[1, full] = np.add.reduceat(mixed(values ^ chosen[0, 0]), ends[:-1][full])
                     for r, (flip, factor) in enumerate(chosen):
                         if len(full):
                             least = np.minimum.reduceat((values ^ flip) * (factor | np.uint64(1)), ends[:-1][full])
@@ -69,10 +63,10 @@ def signatures(documents: DataFrame) -> DataFrame:
                 yield pa.record_batch(
                     [
                         ids.slice(row, len(sizes)), pa.array(sizes, pa.int64()),
-                        pa.array([_node(values, ends, i) if n else None for i, n in enumerate(sizes)], pa.binary()),
+                        pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                         pa.array([b if n else None for b, n in zip(bands, sizes)], pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "node", "bands"],
+                    names=["doc_id", "n_shingles", "sum_a", "sum_b", "bands"],
                 )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNED)
@@ -97,10 +91,10 @@ def alike_by_signature(pairs: DataFrame, nodes: DataFrame, similarity: float) ->
     a = nodes.select(F.col("node").alias("a"), F.col("bands").alias("a_bands"))
     b = nodes.select(F.col("node").alias("b"), F.col("bands").alias("b_bands"))
     joined = pairs.join(a, "a").join(b, "b").select("a", "b", "a_bands", "b_bands")
-    return joined.mapInArrow(compare, "a BINARY, b BINARY, estimate DOUBLE")
+    return joined.mapInArrow(compare, "a BIGINT, b BIGINT, estimate DOUBLE")
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets have 100 * intersection >= percent * union.
 
     The sets are worked out anew for the documents in question only.
@@ -112,13 +106,12 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, percent:
         from tallyfold.llm.word_hashes import shingle_sets, text_slices, word_hashes
 
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0)):
+            for row, data, offsets in text_slices(batch.column(1)):
                 values, ends = shingle_sets(*word_hashes(data, offsets))
-                rows = [i for i in range(len(ends) - 1) if ends[i + 1] > ends[i]]
                 yield pa.record_batch(
                     [
-                        pa.array([_node(values, ends, i) for i in rows], pa.binary()),
-                        pa.array([values[ends[i]:ends[i + 1]].tobytes() for i in rows], pa.binary()),
+                        batch.column(0).slice(row, len(ends) - 1),
+                        pa.array([values[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:])], pa.binary()),
                     ],
                     names=["node", "shingles"],
                 )
@@ -135,20 +128,13 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, percent:
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = nodes.join(asked, "node").select(F.col("first_id").alias("_id")).distinct()
-    texts = documents.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id"), "left_semi").select("text")
-    found = texts.mapInArrow(sets, "node BINARY, shingles BINARY").dropDuplicates(["node"])
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(asked, F.col("doc_id") == F.col("_id"), "left_semi")
+    found = texts.mapInArrow(sets, "node BIGINT, shingles BINARY")
     a = found.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
     b = found.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
     both = pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "a_set", "b_set")
-    return both.mapInArrow(overlap, "a BINARY, b BINARY")
-
-
-def _groups(links: DataFrame) -> DataFrame:
-    """node and group (its smallest linked node) of all linked nodes."""
-    edges = links.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("path"))
-    return connected_groups(edges).select(F.col("path").alias("node"), F.col("group_path").alias("group")).checkpoint(eager=True)
+    return both.mapInArrow(overlap, "a BIGINT, b BIGINT")
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -159,22 +145,13 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return both.filter(F.coalesce("_ga", "a") != F.coalesce("_gb", "b")).select(*pairs.columns)
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
-    """Group the documents (doc_id, text) that links of at least ``percent`` similarity connect.
-
-    Returns doc_id, n_shingles, component_id (the smallest doc_id of the
-    group) and kept (whether the document is that one), a row per document.  A
-    document without words is alone.  One without an id stands for nothing: it
-    gets its group's id and is kept only if there is none.
-    """
-    checkpoint_root(documents.sparkSession)
+def _placed_and_grouped(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with their node, and the group of each linked node."""
     similarity = percent / 100
     signed = signatures(documents).checkpoint(eager=True)
-    nodes = (
-        signed.filter(F.col("node").isNotNull() & F.col("doc_id").isNotNull())
-        .groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-        .checkpoint(eager=True)
-    )
+    sets = signed.filter(F.col("bands").isNotNull() & F.col("doc_id").isNotNull()).groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("node"))
+    placed = signed.join(sets, ["sum_a", "sum_b"], "left").checkpoint(eager=True)
+    nodes = placed.filter(F.col("doc_id") == F.col("node")).select("node", "bands")
     buckets = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     centres = (
         buckets.groupBy("band", "key").agg(F.min("node").alias("a"), F.max("node").alias("_last"))
@@ -186,36 +163,52 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     # First each node with its likeliest centre, then the centres that this leaves apart.
     best = near.groupBy("b").agg(F.max_by("a", "estimate").alias("a")).select("a", "b")
-    links = confirmed(best, nodes, documents, percent).checkpoint(eager=True)
-    groups = _groups(links)
-    more = _apart(near, groups).join(best, ["a", "b"], "left_anti").checkpoint(eager=True)
-    links = links.unionByName(confirmed(more, nodes, documents, percent)).checkpoint(eager=True)
-    groups = _groups(links)
+    twice = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b").select("a", "b")
+    groups = connected(confirmed(best, documents, percent).unionByName(twice))
+    more = confirmed(_apart(near, groups).join(best, ["a", "b"], "left_anti"), documents, percent)
+    groups = _joined(groups, more)
 
     # What is left in bands that still hold several groups.
-    placed = shared.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    mixed = (
-        placed.groupBy("band", "key").agg(F.min("group").alias("_least"), F.max("group").alias("_most"))
+    grouped = shared.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).select("band", "key", "node", "group")
+    several = (
+        grouped.groupBy("band", "key").agg(F.min("group").alias("_least"), F.max("group").alias("_most"))
         .filter(F.col("_least") != F.col("_most")).select("band", "key")
     )
-    open_ = placed.join(mixed, ["band", "key"]).select("band", "key", "node", "group")
+    open_ = grouped.join(several, ["band", "key"]).checkpoint(eager=True)
     other = open_.select("band", "key", F.col("node").alias("b"), F.col("group").alias("_other"))
     rest = (
         open_.withColumnRenamed("node", "a").join(other, ["band", "key"])
         .filter((F.col("a") < F.col("b")) & (F.col("group") != F.col("_other"))).select("a", "b").distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    late = confirmed(alike_by_signature(rest, nodes, similarity).checkpoint(eager=True), nodes, documents, percent)
-    groups = _groups(links.unionByName(late))
-
-    named = nodes.select("node", "first_id").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    component = named.join(smallest, "group").select("node", "component_id")
-    return signed.join(component, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+    groups = _joined(groups, confirmed(alike_by_signature(rest, nodes, similarity), documents, percent))
+    return placed, groups
+
+
+def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
+    """Group the documents (doc_id, text) that links of at least ``percent`` similarity connect.
+
+    Returns doc_id, n_shingles, component_id (the smallest doc_id of the
+    group) and kept (whether the document is that one), a row per document.  A
+    document without words is alone; rows that share a doc_id are one document.  One without an id stands for nothing: it
+    gets its group's id and is kept only if there is none.
+    """
+    checkpoint_root(documents.sparkSession)
+    with without_old_shuffles(documents.sparkSession):
+        placed, groups = _placed_and_grouped(documents, percent)
+    return placed.join(groups, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("group", "node", "doc_id").alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after adding more links, if there are any."""
+    links = links.checkpoint(eager=True)
+    if links.isEmpty():
+        return groups
+    return connected(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(links))
+
+
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents; see :func:`near_duplicate_groups`."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
