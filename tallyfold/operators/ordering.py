@@ -169,27 +169,26 @@ def previous_in_group(
     field = ordered.schema[value]
     schema = StructType(list(ordered.schema.fields) + [StructField(out_col, field.dataType, True)])
 
+    key_at, value_at = ordered.columns.index(key), ordered.columns.index(value)
+
     def shift(batches):
-        import pandas as pd
+        import pyarrow as pa
+        import pyarrow.compute as pc
         from pyspark import TaskContext
 
         me = TaskContext.get().partitionId()
-        before = None
-        for p in range(me - 1, -1, -1):
-            if p in tails:
-                before = tails[p]
-                break
-        for pdf in batches:
-            if pdf.empty:
+        before = next((tails[p] for p in range(me - 1, -1, -1) if p in tails), (None, None))
+        # Arrow keeps integers exact where pandas would turn a column with nulls into floats.
+        for batch in batches:
+            n = len(batch)
+            if not n:
                 continue
-            prev_key = pdf[key].shift(1)
-            prev_val = pdf[value].shift(1).astype(object)
-            if before is not None:
-                prev_key.iloc[0] = before[0]
-                prev_val.iloc[0] = before[1]
-            same = prev_key.astype(object) == pdf[key].astype(object)
-            out = prev_val.where(same, None)
-            before = (pdf[key].iloc[-1], pdf[value].iloc[-1])
-            yield pdf.assign(**{out_col: out})
-
-    return ordered.mapInPandas(shift, schema)
+            keys, values = batch.column(key_at), batch.column(value_at)
+            prev_key = pa.concat_arrays([pa.array([before[0]], keys.type), keys.slice(0, n - 1)])
+            prev_value = pa.concat_arrays([pa.array([before[1]], values.type), values.slice(0, n - 1)])
+            same = pc.fill_null(pc.equal(prev_key, keys), False)
+            out = pc.if_else(same, prev_value, pa.scalar(None, values.type))
+            before = (keys[n - 1].as_py(), values[n - 1].as_py())
+            yield pa.record_batch([*batch.columns, out], names=[*batch.schema.names, out_col])
+
+    return ordered.mapInArrow(shift, schema)

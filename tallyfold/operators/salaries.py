@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -137,16 +138,14 @@ def id_gaps(table: DataFrame, key: str = "id") -> DataFrame:
     def inner(batches):
         last = None
         for pdf in batches:
-            ks = pdf["k"].astype("int64")
+            # Plain int64 arrays: a shifted pandas column would turn ids into floats.
+            ks = pdf["k"].to_numpy("int64")
             if last is not None:
-                ks = pd.concat([pd.Series([last], dtype="int64"), ks], ignore_index=True)
-            nxt = ks.shift(-1)
-            mask = (nxt - ks) > 1
+                ks = np.concatenate([np.array([last], "int64"), ks])
             if len(ks):
-                last = int(ks.iloc[-1])
-            yield pd.DataFrame(
-                {"gap_start": (ks[mask] + 1).astype("int64"), "gap_end": (nxt[mask] - 1).astype("int64")}
-            )
+                last = int(ks[-1])
+            mask = np.diff(ks) > 1
+            yield pd.DataFrame({"gap_start": ks[:-1][mask] + 1, "gap_end": ks[1:][mask] - 1})
 
     inside = ordered.mapInPandas(inner, schema)
     across = table.sparkSession.createDataFrame(between, schema)

@@ -234,7 +234,7 @@ def line_links(lines: DataFrame, min_length: int = 40) -> DataFrame:
     )
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Connected components of the bipartite (node, path) graph: path, group_path, files.
 
     Each path starts with itself as label.  A round gives every node the
@@ -249,7 +249,7 @@ def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges = edges.checkpoint(eager=True)
     labels = edges.select("path").distinct().select("path", F.col("path").alias("label"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         node_label = edges.join(labels, "path").groupBy("node").agg(F.min("label").alias("nl"))
         proposed = edges.join(node_label, "node").groupBy("path").agg(F.min("nl").alias("pl"))
         spread = labels.join(proposed, "path", "left").select(
@@ -267,8 +267,6 @@ def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if not changed:
             break
-    else:
-        raise RuntimeError("label propagation did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("files"))
     return (
         labels.join(sizes, "label")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.tokens import trim_spaces
 
-_DIGITS = r"^[0-9]+$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def conform_staging(staging: DataFrame) -> DataFrame:

@@ -196,7 +196,7 @@ def table_scan_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_report(spark: SparkSession, folder: str) -> DataFrame:
     """Employee columns mapped to entity fields, after the key checks."""
-    return conform(_employee(spark, folder))
+    return conform(_table(spark, folder, "employee"))
 
 
 def lookup_by_key(spark: SparkSession, folder: str) -> DataFrame:

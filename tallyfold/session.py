@@ -80,8 +80,20 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _records(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(number, location) of every complete record of ``path``, oldest first."""
+    found = _fs(spark, path).globStatus(_jvm_path(spark, f"{path}.v*"))
+    names = [str(f.getPath().toString()) for f in found or []]
+    return sorted((int(n.rsplit(".v", 1)[1]), n) for n in names if n.rsplit(".v", 1)[1].isdigit())
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (a state record), replacing it atomically when possible."""
+    """Write a new version of a small UTF-8 text (a state record).
+
+    Each version is a file of its own, ``path.v<number>``, which appears
+    complete by a rename; earlier ones stay, so a stop at any point leaves the
+    last complete version to be read.
+    """
     fs = _fs(spark, path)
     tmp = _jvm_path(spark, f"{path}.tmp-{uuid.uuid4().hex[:8]}")
     out = fs.create(tmp, True)
@@ -89,21 +101,19 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    target = _jvm_path(spark, path)
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
+    earlier = _records(spark, path)
+    number = earlier[-1][0] + 1 if earlier else 1
+    if not fs.rename(tmp, _jvm_path(spark, f"{path}.v{number:012d}")):
         raise OSError(f"could not publish {path}")
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small UTF-8 text file, or None when it does not exist."""
-    fs = _fs(spark, path)
-    p = _jvm_path(spark, path)
-    if not fs.exists(p):
+    """The last complete version of a small UTF-8 text, or None when there is none."""
+    versions = _records(spark, path)
+    if not versions:
         return None
     jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
+    stream = _fs(spark, path).open(_jvm_path(spark, versions[-1][1]))
     try:
         data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
     finally:

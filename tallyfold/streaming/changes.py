@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -43,7 +43,7 @@ CHANGES_SCHEMA = StructType(
 )
 
 
-def change_stream(spark: SparkSession, src: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def change_stream(spark: SparkSession, src: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change log under ``src`` as a stream of rows, oldest files first."""
     reader = spark.readStream.schema(CHANGES_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
@@ -62,16 +62,25 @@ def _checked(stream: DataFrame) -> DataFrame:
     return stream.withColumn("op_norm", norm).withColumn("status", status)
 
 
-def hourly_change_counts(spark: SparkSession, src: str, sink: str, checkpoint: str) -> DataFrame:
+def _utc_hour(spark: SparkSession, column: str) -> Column:
+    """Start of the UTC hour of a zoneless UTC time, whatever the session's time zone."""
+    c = F.col(column)
+    hour = c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.expr(f"extract(SECOND FROM {column})"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(spark.conf.get("spark.sql.session.timeZone")), hour).cast("timestamp")
+
+
+def hourly_change_counts(
+    spark: SparkSession, src: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Distinct changes per (hour of changed_at, op_norm), late rows in their own hour.
 
     Copies are dropped with stateful de-duplication on change_id (no
     watermark: a copy may come any time later), then counted in update
     mode.  Returns the counts after all files now present.
     """
-    stream = change_stream(spark, src).dropDuplicates(["change_id"])
+    stream = change_stream(spark, src, max_files_per_trigger).dropDuplicates(["change_id"])
     counts = (
-        stream.select(F.date_trunc("hour", F.col("changed_at")).alias("window_start"), ch.op_norm("op").alias("op_norm"))
+        stream.select(_utc_hour(spark, "changed_at").alias("window_start"), ch.op_norm("op").alias("op_norm"))
         .groupBy("window_start", "op_norm")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
@@ -80,7 +89,7 @@ def hourly_change_counts(spark: SparkSession, src: str, sink: str, checkpoint: s
 
 
 def watermarked_change_counts(
-    spark: SparkSession, src: str, out: str, checkpoint: str, delay: str = "2 hours"
+    spark: SparkSession, src: str, out: str, checkpoint: str, delay: str = "2 hours", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Hourly counts per op that close once the watermark passes the hour.
 
@@ -95,7 +104,7 @@ def watermarked_change_counts(
     # the session time zone.
     session_tz = spark.conf.get("spark.sql.session.timeZone")
     utc = F.convert_timezone(F.lit("UTC"), F.lit(session_tz), F.col("changed_at")).cast("timestamp")
-    stream = change_stream(spark, src).withColumn("event_time", utc)
+    stream = change_stream(spark, src, max_files_per_trigger).withColumn("event_time", utc)
     counted = (
         stream.withWatermark("event_time", delay)
         .dropDuplicatesWithinWatermark(["change_id"])
@@ -109,9 +118,11 @@ def watermarked_change_counts(
     return spark.read.parquet(out)
 
 
-def latest_change_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> DataFrame:
+def latest_change_stream(
+    spark: SparkSession, src: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep the last valid update or delete per id (by batch_id, seq, change_id)."""
-    ok = _checked(change_stream(spark, src)).filter(
+    ok = _checked(change_stream(spark, src, max_files_per_trigger)).filter(
         (F.col("status") == "ok") & F.col("op_norm").isin("UPDATE", "DELETE")
     )
     best = ok.groupBy("id").agg(
@@ -129,20 +140,23 @@ def latest_change_stream(spark: SparkSession, src: str, sink: str, checkpoint: s
 
 
 def late_change_stream(
-    spark: SparkSession, src: str, out: str, checkpoint: str, max_delay_us: int = 3_600_000_000
+    spark: SparkSession, src: str, out: str, checkpoint: str, max_delay_us: int = 3_600_000_000,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Route changes received more than ``max_delay_us`` after they were made to a quarantine sink.
 
     Only late rows enter the de-duplication state, so it stays small.
     """
     delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
-    late = change_stream(spark, src).withColumn("delay_us", delay).filter(F.col("delay_us") > max_delay_us)
+    late = change_stream(spark, src, max_files_per_trigger).withColumn("delay_us", delay).filter(F.col("delay_us") > max_delay_us)
     routed = late.dropDuplicates(["change_id"])
     run_to_end(routed.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)
 
 
-def maintain_table_stream(spark: SparkSession, table_path: str, src: str, work: str) -> DataFrame:
+def maintain_table_stream(
+    spark: SparkSession, table_path: str, src: str, work: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep a table current from the streamed change log.
 
     Each micro-batch of new (de-duplicated) changes is applied to the latest
@@ -171,7 +185,7 @@ def maintain_table_stream(spark: SparkSession, table_path: str, src: str, work:
         result.quarantine.write.mode("overwrite").parquet(f"{work}/quarantine/v={epoch_id:012d}")
         write_small_text(spark, state_file, json.dumps({"epoch": epoch_id, "last_id": result.last_id, "table": dest}))
 
-    stream = change_stream(spark, src).dropDuplicates(["change_id"])
+    stream = change_stream(spark, src, max_files_per_trigger).dropDuplicates(["change_id"])
     run_to_end(stream.writeStream.foreachBatch(apply), f"{work}/checkpoint")
     state = json.loads(read_small_text(spark, state_file) or "null")
     return table_scan(spark, state["table"] if state else table_path, EMPLOYEE_SCHEMA)
