@@ -20,24 +20,24 @@ from tallyfold.llm.columns import read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Hashed features, words in a sequence, and words whose scores a task remembers.
-FEATURES, SEQUENCE, REMEMBERED = 1 << 17, 64, 200_000
+FEATURES, SEQUENCE, REMEMBERED = 1 << 17, 64, 600_000
 #: Labelled documents and words of each that training reads at most.
 TRAINING_DOCUMENTS, TRAINING_WORDS = 4_000, 64
 UNDETERMINED = "und"
 
 
 def word_features(word: str) -> list[int]:
-    """Hashed features of a lower-cased word: itself, affixes of 1 to 3 letters, n-grams of 2 and 3."""
+    """Hashed features of a lower-cased word: itself, affixes of 1 to 3 letters and its 3-grams."""
     edged = f"<{word[:40]}>"
-    parts = {"=" + word}
-    parts.update(edged[: n + 1] for n in (1, 2, 3))
-    parts.update(edged[-n - 1:] for n in (1, 2, 3))
-    parts.update("*" + edged[i:i + n] for n in (2, 3) for i in range(len(edged) - n + 1))
+    parts = ["=" + word, edged[:2], edged[:3], edged[:4], edged[-2:], edged[-3:], edged[-4:]]
+    parts += ["*" + edged[i:i + 3] for i in range(len(edged) - 2)]
     return [zlib.crc32(p.encode("utf-8", "replace")) % FEATURES for p in parts]
 
 
-def label_chances(scores: np.ndarray, filled: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over sequences: chance of each label, and expected label changes.
+def label_chances(
+    scores: np.ndarray, filled: np.ndarray, transitions: np.ndarray, with_changes: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over sequences: chance of each label, and expected label changes if asked for.
 
     ``scores`` is (sequences, words, labels), ``filled`` marks real words;
     padding stands behind them.
@@ -56,6 +56,8 @@ def label_chances(scores: np.ndarray, filled: np.ndarray, transitions: np.ndarra
         coming = back[:, t + 1] * weight[:, t + 1]
         step = np.where(real, coming @ move.T, 1.0)
         back[:, t] = step / step.sum(axis=1, keepdims=True)
+        if not with_changes:
+            continue
         joint = ahead[:, t, :, None] * move * coming[:, None, :]
         joint *= real[..., None] / joint.sum(axis=(1, 2), keepdims=True)
         changes += joint.sum(axis=0)
@@ -101,7 +103,7 @@ def train(samples: list[tuple[str, str]], rounds: int = 60) -> dict:
     flat = word[filled]
     for _ in range(rounds if len(flat) else 0):
         scores = np.add.reduceat(weights[features], begins)[word]
-        chances, changes = label_chances(scores, filled, transitions)
+        chances, changes = label_chances(scores, filled, transitions, True)
         missing = (known - chances)[filled]
         for lab in range(len(labels)):
             per_word = np.bincount(flat, missing[:, lab], len(lists))
@@ -228,8 +230,8 @@ def with_known_language(documents: DataFrame) -> DataFrame:
 
         tagger = Tagger(shared.value)
         for whole in batches:
-            for start in range(0, len(whole), 100):
-                batch = whole.slice(start, 100)
+            for start in range(0, len(whole), 500):
+                batch = whole.slice(start, 500)
                 found = pa.array([f[0] for f in tagger.label(batch.column("text").to_pylist())], pa.string())
                 at = batch.schema.get_field_index("lang")
                 filled = pc.coalesce(batch.column(at), found)
