@@ -69,7 +69,8 @@ def find_notices(
     templates = [(label, p, True) for label, p in phrases] + [(label, p, False) for label, p in notices]
     index = template_index(docs.select(F.explode("words").alias("word")), templates, threshold)
     reach = F.size("phrase")
-    block = F.slice("words", F.greatest(F.col("_at") - reach + 2, F.lit(1)), 2 * reach - 1)
+    before = F.least("_at", reach - 1)
+    block = F.slice("words", F.col("_at") - before + 1, before + reach)
     start = F.col("_at") - F.col("offset")
     verbatim = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, reach) == F.col("phrase"))
     matches = (
