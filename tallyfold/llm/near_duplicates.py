@@ -9,8 +9,10 @@ their sets.
 
 Equal sets are one node from the start, named by their smallest doc_id.  Not every pair of a band's documents
 is compared: each is first linked to the band's smallest node, and only pairs
-whose documents still lie in different groups are compared after that, so a
-large group costs in proportion to its size and no link between groups is lost.
+whose documents still lie in different groups and share one of their rarest
+shingles are compared after that.  So a large group costs in proportion to its
+size, a passage that many documents quote makes no pairs, and no link between
+groups is lost.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import read_table
 from tallyfold.llm.components import connected
+from tallyfold.llm.rare_shingles import pairs_between_groups
 from tallyfold.llm.storage import without_old_shuffles
 from tallyfold.session import checkpoint_root
 
@@ -168,19 +171,15 @@ def _placed_and_grouped(documents: DataFrame, percent: int) -> tuple[DataFrame,
     more = confirmed(_apart(near, groups).join(best, ["a", "b"], "left_anti"), documents, percent)
     groups = _joined(groups, more)
 
-    # What is left in bands that still hold several groups.
+    # What is left in bands that still hold several groups: only texts that share rare shingles are compared.
     grouped = shared.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).select("band", "key", "node", "group")
     several = (
         grouped.groupBy("band", "key").agg(F.min("group").alias("_least"), F.max("group").alias("_most"))
         .filter(F.col("_least") != F.col("_most")).select("band", "key")
     )
-    open_ = grouped.join(several, ["band", "key"]).checkpoint(eager=True)
-    other = open_.select("band", "key", F.col("node").alias("b"), F.col("group").alias("_other"))
-    rest = (
-        open_.withColumnRenamed("node", "a").join(other, ["band", "key"])
-        .filter((F.col("a") < F.col("b")) & (F.col("group") != F.col("_other"))).select("a", "b").distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
+    open_ = grouped.join(several, ["band", "key"]).select("node", "group").distinct().checkpoint(eager=True)
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(open_, "node", "left_semi")
+    rest = pairs_between_groups(texts, open_, percent).join(stars, ["a", "b"], "left_anti").checkpoint(eager=True)
     groups = _joined(groups, confirmed(alike_by_signature(rest, nodes, similarity), documents, percent))
     return placed, groups
 
