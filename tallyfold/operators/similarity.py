@@ -23,10 +23,11 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     """Files whose content bytes equal another file's: path, first_path, copies.
 
     Contents are grouped by SHA-256 plus length (the bytes themselves never
-    travel through the shuffle); per content the copy count and smallest
+    travel through the shuffle), which are read and hashed once; per content the copy count and smallest
     path are aggregated and joined back.
     """
-    keyed = files.select("path", F.sha2("content", 256).alias("_h"), F.octet_length("content").alias("_len"))
+    checkpoint_root(files.sparkSession)
+    keyed = files.select("path", F.sha2("content", 256).alias("_h"), F.octet_length("content").alias("_len")).checkpoint(eager=True)
     groups = keyed.groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("copies"), F.min("path").alias("first_path"))
     return (
         keyed.join(groups.filter(F.col("copies") >= 2), ["_h", "_len"])

@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyfold.functions.tokens import split_words
 from tallyfold.operators.words import words
+from tallyfold.session import checkpoint_root
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -83,9 +84,10 @@ def frequent_words(lines: DataFrame, k: int = 20000) -> DataFrame:
 
 def approx_top_words(lines: DataFrame, share: float = 0.00075, k: int = 20000) -> DataFrame:
     """Words whose estimated count exceeds ``share`` of all tokens, with that estimate."""
-    summed = frequent_words(lines, k)
-    # The token total as a scalar subquery: a cheap JVM-only pass over the lines.
-    total = lines.select(F.sum(F.size(split_words("line"))).alias("t")).scalar()
+    checkpoint_root(lines.sparkSession)
+    summed = frequent_words(lines, k).checkpoint(eager=True)
+    # The summary's NULL row holds the token total, so the lines are read once.
+    total = summed.filter(F.col("word").isNull()).select("est_count").scalar()
     return summed.filter(F.col("word").isNotNull() & (F.col("est_count") > total * F.lit(share))).select(
         "word", F.col("est_count").cast("long").alias("est_count")
     )
