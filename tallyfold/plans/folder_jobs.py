@@ -205,23 +205,35 @@ def lookup_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.lookup_by_key(req, _employee(spark, folder))
 
 
-def insert_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The table plus the log's valid inserts with generated ids."""
+def _write_reports(spark: SparkSession, reports: str | None, label: str, **found: DataFrame) -> None:
+    """Write each report to a folder of its name under ``reports``, by default a new work folder."""
+    base = reports or new_work_dir(spark, label)
+    for name, report in found.items():
+        report.write.parquet(f"{base}/{name}")
+
+
+def insert_rows(spark: SparkSession, folder: str, reports: str | None = None) -> DataFrame:
+    """The table plus the log's valid inserts with generated ids; the last id given out is written as ``last_id``."""
     ins = ch.ok_changes(_changes(spark, folder), "INSERT")
     res = keyed.insert_rows(_employee(spark, folder), ins, order=["batch_id", "seq", "change_id"])
+    _write_reports(spark, reports, "insert_reports", last_id=spark.range(1).select(F.lit(res.last_id).cast("long").alias("last_id")))
     return res.table
 
 
-def update_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Salaries set by the log's valid updates; ties and missing keys change nothing."""
+def update_by_key(spark: SparkSession, folder: str, reports: str | None = None) -> DataFrame:
+    """Salaries set by the log's valid updates; ties and missing keys change nothing and are written as ``ties`` and ``missing``."""
     upd = ch.ok_changes(_changes(spark, folder), "UPDATE")
-    return keyed.update_by_key(_employee(spark, folder), upd).table
+    res = keyed.update_by_key(_employee(spark, folder), upd)
+    _write_reports(spark, reports, "update_reports", missing=res.missing, ties=res.ties)
+    return res.table
 
 
-def delete_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The table without the rows the log's valid deletes name."""
+def delete_by_key(spark: SparkSession, folder: str, reports: str | None = None) -> DataFrame:
+    """The table without the rows the log's valid deletes name; keys not in it are written as ``missing``."""
     dels = ch.ok_changes(_changes(spark, folder), "DELETE")
-    return keyed.delete_by_key(_employee(spark, folder), dels).table
+    res = keyed.delete_by_key(_employee(spark, folder), dels)
+    _write_reports(spark, reports, "delete_reports", missing=res.missing)
+    return res.table
 
 
 def delete_where(spark: SparkSession, folder: str) -> DataFrame:
