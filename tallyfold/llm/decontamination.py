@@ -118,6 +118,6 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def without_benchmark(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that share no window with any benchmark item, columns unchanged."""
     found = benchmark_overlap(documents, items).filter(F.col("n_hit") > 0)
-    bad = found.select(F.col("doc_id").alias("_bad_id"), F.col("text_key").alias("_bad_key")).distinct()
-    same = documents["doc_id"].eqNullSafe(F.col("_bad_id")) & (text_key(documents["text"]) == F.col("_bad_key"))
-    return documents.join(bad, same, "left_anti")
+    bad = found.select("doc_id", "text_key").distinct()
+    same = F.col("document.doc_id").eqNullSafe(F.col("bad.doc_id")) & (text_key(F.col("document.text")) == F.col("bad.text_key"))
+    return documents.alias("document").join(bad.alias("bad"), same, "left_anti")

@@ -61,15 +61,18 @@ def repeated_chunks(documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK
     return chunks.join(again, "chunk").withColumn("first", F.col("_first").eqNullSafe(place)).drop("_first")
 
 
-def without_repeated_lines(documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def without_repeated_lines(
+    documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, count_as: str = "removed_lines"
+) -> DataFrame:
     """The documents with repeated chunks of lines taken out of ``text``.
 
-    Only doc_id and text are used; all other columns stay as they are.  Adds
-    ``removed_lines``.  A null text stays null; a text whose chunks all occur
-    earlier becomes empty.
+    Only doc_id and text are used; all other columns stay as they are, whatever
+    their names.  Adds a column ``count_as``, the number of lines removed.  A
+    null text stays null; a text whose chunks all occur earlier becomes empty.
     """
-    docs = documents.withColumn("_key", text_key(F.col("text")))
-    keyed = docs.select("doc_id", F.col("_key").alias("text_key"), "text")
+    own = F.struct(*[documents[f"`{c}`"] for c in documents.columns if c != "text"])
+    docs = documents.select(own.alias("row"), "text", text_key(F.col("text")).alias("text_key"))
+    keyed = docs.select("row.doc_id", "text_key", "text")
     spans = repeated_chunks(keyed, lines_per_chunk).checkpoint(eager=True)
     passage = F.array_join(F.slice(F.split("text", "\n"), F.col("from") + 1, F.col("lines")), "\n")
     same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
@@ -77,24 +80,26 @@ def without_repeated_lines(documents: DataFrame, lines_per_chunk: int = LINES_PE
     originals = keyed.join(firsts, same(keyed, firsts)).select("chunk", passage.alias("passage")).dropDuplicates(["chunk"])
     copies = (
         spans.filter(~F.col("first")).join(originals, "chunk")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"))
-        .agg(F.collect_set(F.struct("from", "lines", "passage")).alias("_copies"))
+        .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"))
+        .agg(F.collect_set(F.struct("from", "lines", "passage")).alias("copies"))
     )
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left")
+    joined = docs.join(copies, F.col("row.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_key") == F.col("cut_key")), "left")
     lines = F.split("text", "\n")
 
     def rest(all_lines: Column) -> Column:
-        equal = F.filter("_copies", lambda c: F.array_join(F.slice(all_lines, c["from"] + 1, c["lines"]), "\n") == c["passage"])
+        equal = F.filter("copies", lambda c: F.array_join(F.slice(all_lines, c["from"] + 1, c["lines"]), "\n") == c["passage"])
         left = F.transform(F.array(equal), lambda e: F.filter(
             all_lines, lambda _, i: ~F.exists(e, lambda c: (i >= c["from"]) & (i < c["from"] + c["lines"]))
         ))
         return F.get(left, F.lit(0))
 
     cleaned = F.get(F.transform(F.array(lines), rest), F.lit(0))
-    out = joined.withColumn("_left", F.when(F.col("_copies").isNotNull(), cleaned))
-    return out.select(*[
-        F.coalesce(F.array_join("_left", "\n"), F.col("text")).alias("text") if c == "text" else F.col(c) for c in documents.columns
-    ], F.coalesce(F.size(lines) - F.size("_left"), F.lit(0)).alias("removed_lines"))
+    out = joined.withColumn("left", F.when(F.col("copies").isNotNull(), cleaned))
+    text = F.coalesce(F.array_join("left", "\n"), F.col("text"))
+    return out.select(
+        *[(text if c == "text" else F.col("row").getField(c)).alias(c) for c in documents.columns],
+        F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).alias(count_as),
+    )
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

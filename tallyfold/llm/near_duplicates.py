@@ -215,5 +215,6 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, columns unchanged."""
-    dropped = near_duplicate_groups(documents).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    dropped = near_duplicate_groups(documents).filter(~F.col("kept")).select("doc_id").distinct()
+    same = F.col("document.doc_id") == F.col("dropped.doc_id")
+    return documents.alias("document").join(dropped.alias("dropped"), same, "left_anti")
