@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm.columns import read_table
+from tallyfold.llm.columns import free_name, read_table
 from tallyfold.llm.decontamination import without_benchmark
 from tallyfold.llm.language import with_known_language
 from tallyfold.llm.line_chunks import without_repeated_lines
@@ -26,8 +26,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of several lines that an earlier document has too, and documents of which nothing is left."""
-    cut = without_repeated_lines(docs).filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
-    changed = F.when(F.col("removed_lines") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    removed = free_name(docs, "removed_lines")
+    cut = without_repeated_lines(docs, count_as=removed).filter((F.col(removed) == 0) | (F.trim("text") != ""))
+    changed = F.when(F.col(removed) > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
