@@ -168,13 +168,21 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> dict:
-    """Train on at most ``documents`` rows (text, lang), chosen by a hash of the text.
+    """Train on at most ``documents`` different texts of the rows (text, lang), chosen by a hash of the text.
 
     Of each text a stretch of 4,000 code points is read, enough for the words
-    that training uses.
+    that training uses.  Only texts with hashes below a limit, about twice as
+    many as needed, are sorted, so that what tasks send does not grow with the
+    rows.  A text with several languages counts for the first in the alphabet.
     """
-    usable = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    chosen = usable.select(F.xxhash64("text").alias("h"), F.substring("text", 1, 4_000).alias("text"), "lang").orderBy("h").limit(documents)
+    usable = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).withColumn("h", F.xxhash64("text"))
+    different = usable.agg(F.approx_count_distinct("h")).first()[0]
+    limit = min(2**63 - 1, 2**64 * 2 * documents // max(different, 1) - 2**63)
+    chosen = (
+        usable.filter(F.col("h") <= limit)
+        .groupBy("h").agg(F.min(F.struct("lang", F.substring("text", 1, 4_000).alias("text"))).alias("sample"))
+        .orderBy("h").limit(documents).select("sample.*")
+    )
     return train([(r["text"], r["lang"]) for r in chosen.collect()])
 
 

@@ -180,3 +180,10 @@ def test_language_of_unseen_texts():
     tagger = language.Tagger(model)
     got = [x[0] for x in tagger.label([make("abcde"), make("vwxyz"), None, "", "12 ?!", make("abcde") + " " + make("vwxyz") * 3])]
     assert got == ["aa", "zz", "und", "und", "und", "zz"]
+
+
+def test_repeated_texts_leave_room_in_the_sample(spark, nothing):
+    rows = [("copied words", "aa")] * 500 + [(f"zulu {'xyz'[i % 3] * (i + 1)}", "zz") for i in range(5)] + [(None, "bb"), ("text", None)]
+    model = language.learn_languages(spark.createDataFrame(rows, "text STRING, lang STRING"), documents=6)
+    assert model["labels"] == ["aa", "zz"]
+    assert language.learn_languages(nothing)["labels"] == []
