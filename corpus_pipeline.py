@@ -25,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of several lines that an earlier document has too, and documents of which nothing is left."""
+    """Cut runs of lines and long lines that an earlier document has too, and documents of which nothing is left."""
     removed = free_name(docs, "removed_lines")
     cut = without_repeated_lines(docs, count_as=removed).filter((F.col(removed) == 0) | (F.trim("text") != ""))
     changed = F.when(F.col(removed) > 0, F.char_length("text")).otherwise(F.col("n_chars"))

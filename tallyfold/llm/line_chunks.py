@@ -1,9 +1,12 @@
-"""Repeated runs of lines removed from a text collection.
+"""Repeated passages removed from a text collection.
 
-A rolling hash over neighbouring line hashes decides after which lines a text
-is cut, so the same passage is cut alike wherever it stands and whatever
-precedes it.  Chunks of several lines that occur again are removed, all but
-the first, once their text has been compared with the first one's.
+Every pair of neighbouring lines is looked up in the whole collection, so a
+repeated run of lines is found wherever it starts and ends and whichever texts
+hold its parts.  A long line is a passage of its own, and so is a text of one
+line.  Of every passage the first occurrence stays.
+
+Blank lines belong to the line above them: they neither separate a passage nor
+make one.
 """
 
 from __future__ import annotations
@@ -11,97 +14,93 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm.columns import fixed, read_table, text_key
+from tallyfold.llm.columns import fixed, join_per_document, read_table, text_key
 from tallyfold.session import checkpoint_root
 
-#: One line in so many ends a chunk.
-LINES_PER_CHUNK = 3
+#: A line of more words, or of more characters (not all scripts put spaces between words), is looked up by itself.
+LONG_WORDS, LONG_CHARS = 50, 500
+#: Ends a line if text follows, so that blank lines stay with the line above.
+LINE_END = r"\n(?=[^\S\n]*\S)"
 
 
-def _chunks(hashes: Column, lines_per_chunk: int) -> Column:
-    """(from, lines) of each chunk of a text with these line hashes."""
-    last = F.size(hashes) - 1
-    ends = F.filter(
-        F.transform(hashes, lambda h, i: F.when(
-            (i == last) | (F.pmod(F.xxhash64(F.get(hashes, i - 1), h), F.lit(lines_per_chunk)) == 0), i
-        )),
-        lambda i: i.isNotNull(),
-    )
-    start = lambda e, j: F.coalesce(F.get(e, j - 1) + 1, F.lit(0))
-    spans = F.transform(F.array(ends), lambda e: F.transform(
-        e, lambda end, j: F.struct(start(e, j).alias("from"), (end - start(e, j) + 1).alias("lines"))
-    ))
-    return F.get(spans, F.lit(0))
+def _digest(value: Column) -> Column:
+    """128 bits, so that equal digests mean equal texts in collections of any size."""
+    return F.unhex(F.md5(value))
+
+
+def _line(line: Column) -> Column:
+    """Digest of a line (null if blank) and whether it is long."""
+    shown = F.rtrim(line, F.lit(" \t\r\n\f\v"))
+    long = (F.char_length(shown) > LONG_CHARS) | ((F.char_length(shown) > 2 * LONG_WORDS) & (F.regexp_count(shown, F.lit(r"\S+")) > LONG_WORDS))
+    return F.struct(F.when(shown != "", _digest(shown.cast("binary"))).alias("digest"), long.alias("long"))
+
+
+def _passages(lines: Column) -> Column:
+    """(at, lines, passage) of each pair of neighbours, each long line, and a text's only line."""
+
+    def at(line: Column, i: Column) -> Column:
+        both = _digest(F.concat(line["digest"], F.get(lines, i + 1)["digest"]))
+        alone = F.when(line["long"], line["digest"]).when(F.size(lines) == 1, _digest(line["digest"]))
+        return F.array(
+            F.struct(i.alias("at"), F.lit(2).alias("lines"), both.alias("passage")),
+            F.struct(i.alias("at"), F.lit(1).alias("lines"), alone.alias("passage")),
+        )
 
+    return F.filter(F.flatten(F.transform(lines, at)), lambda p: p["passage"].isNotNull())
 
-def repeated_chunks(documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Chunks of two or more lines whose hash occurs more than once.
 
-    ``documents`` has doc_id, text_key and text.  Returns doc_id, text_key,
-    from, lines, chunk (hash) and first (true for the chunk that stays: the
-    smallest by doc_id, text_key and from).
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """Lines that belong to a passage which already stands earlier.
+
+    ``documents`` has doc_id, text_key and text.  Returns doc_id, text_key and
+    gone, the numbers of these lines, for every text that has any.  Earlier
+    means smaller by doc_id, text_key and place in the text.
     """
     checkpoint_root(documents.sparkSession)
-    lines = documents.select(
-        "doc_id", "text_key",
-        fixed(F.split("text", "\n"), "_text", lambda t: F.transform(t, lambda line: F.xxhash64(line)), "hashes"),
-    )
-    cut = lines.select("doc_id", "text_key", fixed(F.col("hashes"), "hashes", lambda h: _chunks(h, lines_per_chunk), "spans"))
-    chunks = (
-        cut.select("doc_id", "text_key", "hashes", F.explode("spans").alias("_s"))
-        .filter(F.col("_s.lines") > 1)
-        .select("doc_id", "text_key", "_s.*", F.xxhash64(F.slice("hashes", F.col("_s.from") + 1, F.col("_s.lines"))).alias("chunk"))
+    lines = F.transform(F.split("text", LINE_END), _line)
+    passages = (
+        documents.select("doc_id", "text_key", fixed(lines, "_lines", _passages, "passages"))
+        .select("doc_id", "text_key", F.inline("passages"))
         .checkpoint(eager=True)
     )
-    place = F.struct("doc_id", "text_key", "from")
+    place = F.struct("doc_id", "text_key", "at")
     again = (
-        chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first"))
+        passages.groupBy("passage").agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first"))
         .filter(F.col("_n") > 1).drop("_n")
     )
-    return chunks.join(again, "chunk").withColumn("first", F.col("_first").eqNullSafe(place)).drop("_first")
+    return (
+        passages.join(again, "passage").filter(~F.col("_first").eqNullSafe(place))
+        .select("doc_id", "text_key", F.explode(F.sequence("at", F.col("at") + F.col("lines") - 1)).alias("at"))
+        .groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("gone"))
+    )
 
 
-def without_repeated_lines(
-    documents: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, count_as: str = "removed_lines"
-) -> DataFrame:
-    """The documents with repeated chunks of lines taken out of ``text``.
+def without_repeated_lines(documents: DataFrame, count_as: str = "removed_lines") -> DataFrame:
+    """The documents with passages that stand earlier taken out of ``text``.
 
     Only doc_id and text are used; all other columns stay as they are, whatever
     their names.  Adds a column ``count_as``, the number of lines removed.  A
-    null text stays null; a text whose chunks all occur earlier becomes empty.
+    null text stays null; a text whose passages all occur earlier becomes empty.
     """
     own = F.struct(*[documents[f"`{c}`"] for c in documents.columns if c != "text"])
-    docs = documents.select(own.alias("row"), "text", text_key(F.col("text")).alias("text_key"))
-    keyed = docs.select("row.doc_id", "text_key", "text")
-    spans = repeated_chunks(keyed, lines_per_chunk).checkpoint(eager=True)
-    passage = F.array_join(F.slice(F.split("text", "\n"), F.col("from") + 1, F.col("lines")), "\n")
-    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
-    firsts = spans.filter("first")
-    originals = keyed.join(firsts, same(keyed, firsts)).select("chunk", passage.alias("passage")).dropDuplicates(["chunk"])
-    copies = (
-        spans.filter(~F.col("first")).join(originals, "chunk")
-        .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"))
-        .agg(F.collect_set(F.struct("from", "lines", "passage")).alias("copies"))
-    )
-    joined = docs.join(copies, F.col("row.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_key") == F.col("cut_key")), "left")
-    lines = F.split("text", "\n")
-
-    def rest(all_lines: Column) -> Column:
-        equal = F.filter("copies", lambda c: F.array_join(F.slice(all_lines, c["from"] + 1, c["lines"]), "\n") == c["passage"])
-        left = F.transform(F.array(equal), lambda e: F.filter(
-            all_lines, lambda _, i: ~F.exists(e, lambda c: (i >= c["from"]) & (i < c["from"] + c["lines"]))
-        ))
-        return F.get(left, F.lit(0))
-
-    cleaned = F.get(F.transform(F.array(lines), rest), F.lit(0))
-    out = joined.withColumn("left", F.when(F.col("copies").isNotNull(), cleaned))
+    docs = documents.select(own.alias("row"), "text", text_key(F.col("text")).alias("text_key"), F.col("doc_id"))
+    joined = join_per_document(docs, repeated_lines(docs.select("doc_id", "text_key", "text")))
+
+    def rest(lines: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        return F.transform(stay, lambda i: F.get(lines, i))
+
+    left = F.get(F.transform(F.array(F.split("text", LINE_END)), rest), F.lit(0))
+    out = joined.withColumn("left", F.when(F.col("gone").isNotNull(), left))
     text = F.coalesce(F.array_join("left", "\n"), F.col("text"))
+    count = lambda t: F.size(F.split(t, "\n"))
+    removed = count(F.col("text")) - F.when(F.size("left") > 0, count(F.array_join("left", "\n"))).otherwise(0)
     return out.select(
         *[(text if c == "text" else F.col("row").getField(c)).alias(c) for c in documents.columns],
-        F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).alias(count_as),
+        F.when(F.col("left").isNotNull(), removed).otherwise(0).alias(count_as),
     )
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of lines that already stand in an earlier one: doc_id, text, removed_lines."""
+    """Every document without the passages that already stand in an earlier one: doc_id, text, removed_lines."""
     return without_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

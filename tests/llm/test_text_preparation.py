@@ -166,6 +166,38 @@ def test_repeated_line_chunks(spark, docs, nothing):
     assert line_chunks.without_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_passages_go_whole(spark):
+    """Against looking through all earlier lines, on made-up texts with planted passages."""
+    r = random.Random(3)
+    line = lambda n: " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    pair, long, run = [line(4), line(6)], line(51), [line(r.randint(2, 30)) for _ in range(9)]
+    texts = [[line(5) for _ in range(r.randint(1, 8))] for _ in range(30)]
+    texts += [[line(3), *p, line(3)] for p in (pair, [long], run) for _ in range(4)]
+    texts += [run[2:7], ["one line"], ["one line"], ["one line", line(3)], [run[0], line(3), run[1]], *texts[:12]]
+    seen, expected = set(), []
+    for t in texts:
+        gone = set()
+        for i, a in enumerate(t):
+            units = [(i, i + 1, (a, t[i + 1]))] if i + 1 < len(t) else []
+            units += [(i, i, a)] if len(a.split()) > 50 else [(i, i, (a,))] if len(t) == 1 else []
+            for first, last, passage in units:
+                gone |= {first, last} if passage in seen else set()
+                seen.add(passage)
+        expected.append(("\n".join(x for i, x in enumerate(t) if i not in gone), len(gone)))
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING").repartition(3)
+    out = line_chunks.without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(x["text"], x["removed_lines"]) for x in out] == expected
+    assert all(x["text"] == "" for x in out[-12:])
+    later = "\n".join(x["text"] for x in out[31:34] + out[35:38] + out[39:])
+    assert not any(x in later for x in (*pair, long, *run[2:]))
+
+
+def test_blank_lines_go_with_the_line_above(spark):
+    rows = [(1, "Heading\n\nfirst text\n\n\nsecond text"), (2, "\nHeading\n\nother text"), (3, "new\nfirst text\nsecond text\n\nend"), (4, " \n"), (5, " \n")]
+    out = line_chunks.without_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).orderBy("doc_id").collect()
+    assert [(x["text"], x["removed_lines"]) for x in out] == [(rows[0][1], 0), (rows[1][1], 0), ("new\nend", 3), (" \n", 0), (" \n", 0)]
+
+
 def test_page_text():
     page = '<html><head><title>T</title></head><body><nav><a href="/x">Menu one two</a></nav><div class="ad">Buy this now</div><article><h1>The  title</h1><p>First &amp; best<br>line <b>bold</b>.<p>Next words here<script>no("</p>")</script></article><footer>Foot words</footer>'
     weights = {"article": 1.0, "nav": -2.0, "footer": -2.0, "div ad": -2.0, "head": -2.0}
