@@ -39,40 +39,82 @@ OUTSIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|popup"
     r"|promo\w*|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I,
 )
+#: Elements whose articles and headlines are not the page's own.
+ASIDE = frozenset("nav footer aside".split())
+#: Elements that may stand in the head; any other one ends it.
+IN_HEAD = frozenset("html head title meta link base basefont bgsound noframes".split())
 #: Labelled pages that the weights are learned from at most, and names that they are kept for.
 LABELLED_PAGES, NAMES = 2_000, 5_000
 
 
-def page_events(page: str):
-    """("text", part, raw text), ("open" or "close", part, tag name) in page order; part names the innermost part."""
-    stack = [("body", "body", False)]
+def page_events(page: str) -> list[tuple]:
+    """("text", part, raw text), ("open" or "close", part, tag name) in page order; part names the innermost part.
+
+    The third field of a part tells that it lies outside the article.  Elements
+    around the page's article never do, whatever they are called: many pages
+    note on their outermost element that there is a sidebar or menu.  The
+    article is ``main`` and the first ``article`` or, without one, the first ``h1``.
+    """
+    parts = [("body", "body", False, 0)]
+    stack, events = [0], []
+    names: Counter = Counter()
+    around: set[int] = set()
+    headline = None
+    has_article = False
     at = 0
+
+    def leave(name: str) -> int:
+        while True:
+            closed = stack.pop()
+            names[parts[closed][0]] -= 1
+            if parts[closed][0] == name:
+                return closed
+
+    def keep(part: int) -> None:
+        while part not in around:
+            around.add(part)
+            part = parts[part][3]
+
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            yield "text", stack[-1], page[at:m.start()]
+            events.append(("text", stack[-1], page[at:m.start()]))
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
         if m[2]:
-            if name in PARTS and any(name == s[0] for s in stack[1:]):
-                closed = stack[-1]
-                while len(stack) > 1:
-                    closed = stack.pop()
-                    if closed[0] == name:
-                        break
-                yield "close", closed, name
+            if names[name]:
+                events.append(("close", leave(name), name))
             else:
-                yield "close", None, name
-        elif name in PARTS and not m[4].endswith("/"):
+                events.append(("close", None, name))
+            continue
+        if names["head"] and name not in IN_HEAD:
+            leave("head")
+        if name in PARTS and not m[4].endswith("/"):
             words = " ".join(sorted({w for g in NAMED.findall(m[4]) for w in "".join(g).lower().split()}))
-            outside = stack[-1][2] or name in OUTSIDE or bool(OUTSIDE_WORDS.search(words))
-            stack.append((name, f"{name} {words}".strip(), outside or (name == "header" and not any(s[0] == "article" for s in stack))))
-            yield "open", stack[-1], name
+            outside = name in OUTSIDE or bool(OUTSIDE_WORDS.search(words)) or (name == "header" and not names["article"])
+            parts.append((name, f"{name} {words}".strip(), outside, stack[-1]))
+            stack.append(len(parts) - 1)
+            events.append(("open", stack[-1], name))
+            names[name] += 1
         else:
-            yield "open", None, name
+            events.append(("open", None, name))
+        aside = any(names[n] for n in ASIDE)
+        if name in ("body", "main"):
+            keep(stack[-1])
+        elif name == "article" and not has_article and not aside:
+            keep(stack[-1])
+            has_article = True
+        elif name == "h1" and headline is None and not aside and not names["header"]:
+            headline = stack[-1]
     if at < len(page):
-        yield "text", stack[-1], page[at:]
+        events.append(("text", stack[-1], page[at:]))
+    if not has_article and headline is not None:
+        keep(headline)
+    told: list[tuple] = []
+    for i, (name, label, outside, parent) in enumerate(parts):
+        told.append((name, label, i not in around and (outside or (i > 0 and told[parent][2]))))
+    return [(kind, None if part is None else told[part], value) for kind, part, value in events]
 
 
 def count_parts(page: str) -> Counter:
@@ -111,7 +153,7 @@ def learn_weights(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, flo
 def main_text(page: str, weights: dict[str, float]) -> str:
     """Text of the best part of a page: one line per block, white space as single spaces."""
     best, best_sum, start, total = (0, 0), 0.0, 0, 0.0
-    events = list(page_events(page))
+    events = page_events(page)
     for i, (kind, part, value) in enumerate(events):
         if kind == "text":
             weight = -1.0 if part[2] else weights.get(part[1], 0.5)

@@ -205,6 +205,20 @@ def test_page_text():
     assert main_text.main_text("", weights) == "" and main_text.main_text("<p", {}) == "<p"
 
 
+@pytest.mark.parametrize("page", [
+    '<html><head><title>T</title></head><body class="no-sidebar">{nav}<article>{text}</article>{end}',
+    '<html><head><title>T</title></head><body><div class="site has-sidebar">{nav}<article>{text}</article><div class="comments"><article>So it is</article></div>{end}</div>',
+    '<html><head><title>T</title></head><body><form id="menu-form">{nav}<main class="with-menu"><div class="has-share"><h1>{text}</h1></div></main>{end}</form>',
+    '<html><head><title>T</title></head><body><div class="site has-sidebar">{nav}<div><h1>{text}</h1></div>{end}</div>',
+    '<html><head><title>T</title><body>{nav}<article>{text}</article>{end}',
+    '<html><head><title>T</title>{nav}<article>{text}</article>{end}',
+])
+def test_page_wrappers_keep_the_article(page):
+    nav, end = "<nav>Menu one two</nav>", '<div class="comments">A reader says so</div><footer>Foot</footer>'
+    text = "Words of the article that the page is about"
+    assert main_text.main_text(page.format(nav=nav, text=text, end=end), {}) == text
+
+
 def test_language_of_unseen_texts():
     r = random.Random(2)
     make = lambda letters: " ".join("".join(r.choice(letters) for _ in range(5)) for _ in range(30))
