@@ -4,7 +4,9 @@ A page is read as a row of words and tags.  Words count for the part they are
 in, tags against it, and one linear scan finds the part with the greatest
 sum.  The weights come from labelled pages, those that mark their article:
 words in elements that lie outside articles there (menus, adverts, footers)
-count negative, and so do tags the more they belong outside.
+count negative, and so do tags the more they belong outside.  Boxes within an
+article (adverts, forms, related links) are left out and count nothing, so the
+article goes on after them.
 """
 
 from __future__ import annotations
@@ -48,9 +50,10 @@ LABELLED_PAGES, NAMES = 2_000, 5_000
 
 
 def page_events(page: str) -> list[tuple]:
-    """("text", part, raw text), ("open" or "close", part, tag name) in page order; part names the innermost part.
+    """("text", part, raw text), ("open" or "close", part, its name) and ("tag", part around it, tag name) in page order.
 
-    The third field of a part tells that it lies outside the article.  Elements
+    A part is (name, name with class, id and role, outside?, box?): whether it is
+    no part of the article, and whether it is a box within one.  Elements
     around the page's article never do, whatever they are called: many pages
     note on their outermost element that there is a sidebar or menu.  The
     article is ``main`` and the first ``article`` or, without one, the first ``h1``.
@@ -86,7 +89,7 @@ def page_events(page: str) -> list[tuple]:
             if names[name]:
                 events.append(("close", leave(name), name))
             else:
-                events.append(("close", None, name))
+                events.append(("tag", stack[-1], name))
             continue
         if names["head"] and name not in IN_HEAD:
             leave("head")
@@ -98,7 +101,7 @@ def page_events(page: str) -> list[tuple]:
             events.append(("open", stack[-1], name))
             names[name] += 1
         else:
-            events.append(("open", None, name))
+            events.append(("tag", stack[-1], name))
         aside = any(names[n] for n in ASIDE)
         if name in ("body", "main"):
             keep(stack[-1])
@@ -112,9 +115,12 @@ def page_events(page: str) -> list[tuple]:
     if not has_article and headline is not None:
         keep(headline)
     told: list[tuple] = []
+    within: list[bool] = []
     for i, (name, label, outside, parent) in enumerate(parts):
-        told.append((name, label, i not in around and (outside or (i > 0 and told[parent][2]))))
-    return [(kind, None if part is None else told[part], value) for kind, part, value in events]
+        outside = i not in around and (outside or (i > 0 and told[parent][2]))
+        within.append((i > 0 and within[parent]) or (name in ("article", "main") and not outside))
+        told.append((name, label, outside, outside and within[i]))
+    return [(kind, told[part], value) for kind, part, value in events]
 
 
 def count_parts(page: str) -> Counter:
@@ -122,7 +128,7 @@ def count_parts(page: str) -> Counter:
     counts: Counter = Counter()
     depth, articles = 0, 0
     for kind, part, value in page_events(page):
-        if part and kind != "text" and part[0] in ("article", "main"):
+        if kind in ("open", "close") and part[0] in ("article", "main"):
             depth += 1 if kind == "open" else -1
             articles += kind == "open"
         elif kind == "text" and (n := len(value.split())):
@@ -155,10 +161,12 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     best, best_sum, start, total = (0, 0), 0.0, 0, 0.0
     events = page_events(page)
     for i, (kind, part, value) in enumerate(events):
+        if part[3]:
+            continue
         if kind == "text":
             weight = -1.0 if part[2] else weights.get(part[1], 0.5)
             total += weight * len(value.split())
-        elif part is None:
+        elif kind == "tag":
             total -= 0.01
         else:
             total -= 2.0 if part[2] else max(0.05, -weights.get(part[1], 0.0))

@@ -219,6 +219,15 @@ def test_page_wrappers_keep_the_article(page):
     assert main_text.main_text(page.format(nav=nav, text=text, end=end), {}) == text
 
 
+@pytest.mark.parametrize("kind", ["article", "main"])
+def test_article_goes_on_after_a_box(kind):
+    long, box, last = ("word " * n for n in (300, 40, 30))
+    for side in ("<aside>{}</aside>", '<div class="ad"><p>{}</p></div>', "<form>{}</form>"):
+        for first, second in ((long, last), (last, long)):
+            page = f"<body><nav>Menu</nav><{kind}><p>{first}</p>{side.format(box + '<a>x</a>' * 40)}<p>{second}</p></{kind}><footer>{box}</footer>"
+            assert main_text.main_text(page, {}) == f"{first.strip()}\n{second.strip()}"
+
+
 def test_language_of_unseen_texts():
     r = random.Random(2)
     make = lambda letters: " ".join("".join(r.choice(letters) for _ in range(5)) for _ in range(30))
