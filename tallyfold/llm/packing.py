@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ from tallyfold.llm.columns import read_table
 
 #: How byte-level BPE vocabularies split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The fast encoder recurses along white space and fails on runs of about a million characters.
+LONG_SPACE = 100_000
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT"
 
 
@@ -30,18 +34,31 @@ def _printable_bytes() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def load_encoder(vocabulary: str):
-    """A fast encoder giving the ids of a byte-level BPE ``tokenizers`` JSON file.
+def load_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """Gives a text's ids by a byte-level BPE ``tokenizers`` JSON file, the same as that library.
 
-    Strings of special tokens inside a text are ordinary text.
+    A fast encoder does most texts.  Those that hold an added token, such as an
+    end-of-text mark, or a very long run of white space go to ``tokenizers``.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(vocabulary, encoding="utf-8") as f:
-        vocab = json.load(f)["model"]["vocab"]
+        described = json.load(f)
+    vocab = described["model"]["vocab"]
+    added = [t["content"] for t in described.get("added_tokens") or []]
     byte = _printable_bytes()
     ranks = {bytes(byte[c] for c in piece): i for piece, i in vocab.items()}
-    return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    exact = lru_cache(maxsize=1)(lambda: Tokenizer.from_file(vocabulary))
+    long_space = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
+    def encode(text: str) -> list[int]:
+        if any(t in text for t in added) or (len(text) >= LONG_SPACE and long_space.search(text)):
+            return exact().encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -66,12 +83,12 @@ def pack_documents(documents: DataFrame, vocabulary: str, longest: int = 2048, e
         import numpy as np
         import pyarrow as pa
 
-        encoder = load_encoder(vocabulary)
+        encode = load_encoder(vocabulary)
         for batch in batches:
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], dtype="<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_id], dtype="<u4")
                 start = 0
                 for n in piece_lengths(len(ids), longest):
                     rows.append((doc_id, start, n, ids[start:start + n].tobytes(), len(ids)))

@@ -87,6 +87,18 @@ def test_packing_round_trip(spark, docs, nothing, tmp_path):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_ids_of_added_tokens_and_long_white_space():
+    import os
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encode = Tokenizer.from_file(path), packing.load_encoder(path)
+    for text in ("one<|endoftext|>two", "<|endoftext|>", *(f"one{space * 1_000_000}two" for space in " \t\n\u3000")):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode("<|endoftext|>") == [50256]
+
+
 def test_benchmark_windows(spark, docs, nothing):
     source = plain_words(invented()[2][1])
     items = [(1, " ".join(source[2:14]).upper()), (2, "one two"), (3, None), (4, "..."), (5, " ".join(source[:5]) + " other words that are nowhere else at all here")]
