@@ -176,25 +176,23 @@ def train(samples: list[tuple[str, int]]) -> dict:
     return model
 
 
-def learn_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, chars: int = TRAINING_CHARS) -> dict:
-    """Train on at most ``documents`` different texts of each kind of the rows (text, toxic 0 or 1), chosen by a hash.
-
-    Of each text the first ``chars`` code points are read.  Only texts with
-    hashes below a limit, about twice as many as needed, are sorted.  A text
-    with both labels counts as toxic.
+def learn_toxicity(
+    documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, chars: int = TRAINING_CHARS
+) -> dict:
+    """Train on at most ``most`` documents (doc_id, text) of each kind by ``labels`` (doc_id, toxic 0 or 1).
+
+    The documents are chosen by a hash of their ids among the labels, so only
+    their texts are read, of each the first ``chars`` code points.  Equal texts
+    count once; a text or document with both labels is toxic.
     """
-    usable = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).withColumn("h", F.xxhash64("text"))
-    sizes = {r[0]: r[1] for r in usable.groupBy("toxic").agg(F.approx_count_distinct("h")).collect()}
-    samples = []
-    for toxic in (0, 1):
-        limit = min(2**63 - 1, 2**64 * 2 * documents // max(sizes.get(toxic, 0), 1) - 2**63)
-        samples.append(
-            usable.filter((F.col("toxic") == toxic) & (F.col("h") <= limit))
-            .groupBy("h").agg(F.min(F.substring("text", 1, chars)).alias("text"))
-            .orderBy("h").limit(documents).select("h", "text", F.lit(toxic).alias("toxic"))
-        )
-    rows = {r["h"]: (r["text"], r["toxic"]) for part in samples for r in part.collect()}
-    return train([rows[h] for h in sorted(rows)])
+    known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = [known.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for toxic in (0, 1)]
+    texts = (
+        documents.select("doc_id", F.substring("text", 1, chars).alias("text")).filter(F.col("text").isNotNull())
+        .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+        .groupBy("text").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("text"), "text").limit(2 * most)
+    )
+    return train([(r["text"], r["toxic"]) for r in texts.collect()])
 
 
 def tag_toxic_spans(documents: DataFrame, model: dict) -> DataFrame:
@@ -252,8 +250,8 @@ def held_out(doc_id: Column) -> Column:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from labelled documents that are not held out."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    scored = tag_toxic_spans(documents, learn_toxicity(documents.join(labels, "doc_id")))
+    labels = read_table(spark, folder, "labels").filter(~held_out(F.col("doc_id")))
+    scored = tag_toxic_spans(documents, learn_toxicity(documents, labels))
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.size("spans").alias("n_spans"),

@@ -26,7 +26,8 @@ def model(spark):
     rows = [(i, sentence(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(1_200)]
     # A copied clean text with a toxic label must not make its words toxic.
     rows += [(2_000 + i, "lanterns glow softly " + "." * i, 1) for i in range(40)]
-    return learn_toxicity(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT"))
+    labelled = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT")
+    return learn_toxicity(labelled, labelled)
 
 
 def test_new_texts_and_new_forms(spark, model):
@@ -51,7 +52,7 @@ def test_places_of_spans(spark, model):
 
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([(1, None, 1), (2, "x", None)], "doc_id BIGINT, text STRING, toxic INT")
-    rows = tag_toxic_spans(none.select("doc_id", "text"), learn_toxicity(none)).collect()
+    rows = tag_toxic_spans(none.select("doc_id", "text"), learn_toxicity(none, none)).collect()
     assert {(r["doc_id"], r["score"]) for r in rows} == {(1, 0.5), (2, 0.5)}
 
 
