@@ -2,7 +2,7 @@
 
     spark-submit --py-files tallyfold.zip tallyfold/__main__.py word-count SRC DEST
     python -m tallyfold word-count SRC DEST
-    python -m tallyfold apply-changes TABLE CHANGES DEST QUARANTINE [--last-id N]
+    python -m tallyfold apply-changes TABLE CHANGES DEST [--last-id N]
     python -m tallyfold listing TABLE DEST
 
 Paths may be local, HDFS or object-store URIs.  Every job refuses a
@@ -29,8 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
     ap = sub.add_parser("apply-changes", help="apply a change log to a stored table, writing a new table")
     ap.add_argument("table")
     ap.add_argument("changes")
-    ap.add_argument("dest")
-    ap.add_argument("quarantine")
+    ap.add_argument("dest", help="new folder for the table, the rejected changes and the id counter")
     ap.add_argument("--last-id", type=int, default=None, help="id counter to continue from")
     ls = sub.add_parser("listing", help="check a stored table and write its labelled listing")
     ls.add_argument("table")
@@ -44,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "word-count":
         jobs.word_count_job(spark, args.src, args.dest, single_file=not args.part_files)
     elif args.command == "apply-changes":
-        out = jobs.apply_change_log_job(spark, args.table, args.changes, args.dest, args.quarantine, args.last_id)
+        out = jobs.apply_change_log_job(spark, args.table, args.changes, args.dest, args.last_id)
         print(f"last_id={out.last_id}")
     elif args.command == "listing":
         jobs.employee_listing_job(spark, args.table, args.dest)

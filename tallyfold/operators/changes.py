@@ -194,9 +194,9 @@ def lifecycle(table: DataFrame, changes: DataFrame, last_id: int | None = None)
         .groupBy("id")
         .agg(F.min("batch_id").alias("died"))
     )
-    # spans and winners feed the table, the quarantine and the audit, so they
-    # are checkpointed (one row per id, one per updated (id, batch)).
-    spans = life.join(first_delete, "id", "left").checkpoint(eager=True)
+    # Deaths and winners feed the table, the quarantine and the audit, so they are
+    # checkpointed (one row per deleted id, one per updated (id, batch)).
+    spans = life.join(first_delete.checkpoint(eager=True), "id", "left")
 
     # Per (id, batch) update winner; effective when inside the id's life and not tied.
     upd = ok.filter(F.col("op_norm") == "UPDATE")
@@ -225,23 +225,27 @@ def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None =
         )
     )
 
-    def audit() -> DataFrame:
-        # Old value: the previous effective batch's value, or the row's first
-        # salary.  It comes from range-sorted data, not from a window per id,
-        # because one id may be updated in most batches.
-        previous = previous_in_group(
-            effective.select("id", "batch_id", "change_id", "salary"), "id", ["batch_id"], "salary", "_prev"
-        )
-        return previous.join(rows.select("id", F.col("salary").alias("_first")), "id").select(
-            "id",
-            "batch_id",
-            "change_id",
-            F.coalesce(F.col("_prev"), F.col("_first")).cast("int").alias("old_salary"),
-            F.col("salary").cast("int").alias("new_salary"),
-        )
-
     quarantine = _quarantine(lc.checked, lc.spans, lc.winners)
-    return ChangeLogResult(final, quarantine, lc.last_id, audit)
+    return ChangeLogResult(final, quarantine, lc.last_id, lambda: salary_audit(lc))
+
+
+def salary_audit(lc: Lifecycle) -> DataFrame:
+    """id, batch_id, change_id, old_salary and new_salary of every update that took effect.
+
+    The old value is the previous effective batch's, or the row's first salary.
+    It comes from range-sorted data, not from a window per id, because one id
+    may be updated in most batches.
+    """
+    previous = previous_in_group(
+        lc.effective.select("id", "batch_id", "change_id", "salary"), "id", ["batch_id"], "salary", "_prev"
+    )
+    return previous.join(lc.rows.select("id", F.col("salary").alias("_first")), "id").select(
+        "id",
+        "batch_id",
+        "change_id",
+        F.coalesce(F.col("_prev"), F.col("_first")).cast("int").alias("old_salary"),
+        F.col("salary").cast("int").alias("new_salary"),
+    )
 
 
 def _quarantine(checked: DataFrame, spans: DataFrame, winners: DataFrame) -> DataFrame:

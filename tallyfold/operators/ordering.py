@@ -10,7 +10,7 @@ from its offset.  Work and memory per task stay bounded by the partition size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,3 +192,37 @@ def previous_in_group(
             yield pa.record_batch([*batch.columns, out], names=[*batch.schema.names, out_col])
 
     return ordered.mapInArrow(shift, schema)
+
+
+def _from_earlier_partitions(located: DataFrame, own: Column, combine: Callable[[str], Column]) -> DataFrame:
+    """``_pid`` and ``_before``: ``own`` of all earlier partitions, combined; one row per partition, to broadcast."""
+    per_partition = located.groupBy("_pid").agg(own.alias("_own"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(per_partition.select("_pid", combine("_own").over(earlier).alias("_before")))
+
+
+def running_max(df: DataFrame, order: str, value: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the greatest ``value`` of all rows up to this one by ``order``."""
+    located = with_partition_index(sorted_checkpoint(df, [order]))
+    inside = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    before = _from_earlier_partitions(located, F.max(value), F.max)
+    reached = located.withColumn("_inside", F.max(value).over(inside)).join(before, "_pid", "left")
+    return reached.select(*df.columns, F.greatest("_inside", "_before").alias(out_col))
+
+
+def carry_forward(df: DataFrame, key: str, order: Sequence[str], value: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the last ``value`` that is not null among the rows of the same ``key`` up to this one by ``order``.
+
+    With events and questions in one table this is an as-of join.  The rows are
+    range-sorted by key and order, so a key with very many rows lies in several
+    partitions; each gets the last value before it from a small table with one
+    row per partition.
+    """
+    located = with_partition_index(sorted_checkpoint(df, [key, *order]))
+    told = F.col(value).isNotNull()
+    tail = F.max_by(F.struct(F.col(key).alias("key"), F.col(value).alias("value")), F.when(told, F.col("_idx")))
+    before = _from_earlier_partitions(located, tail, lambda c: F.last(c, ignorenulls=True))
+    inside = Window.partitionBy("_pid", key).orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    filled = located.withColumn("_inside", F.last(value, ignorenulls=True).over(inside)).join(before, "_pid", "left")
+    carried = F.when(F.col("_before.key").eqNullSafe(F.col(key)), F.col("_before.value"))
+    return filled.select(*df.columns, F.coalesce("_inside", carried).alias(out_col))

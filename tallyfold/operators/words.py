@@ -8,7 +8,7 @@ a very large file costs one partial row per task, not one row per token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.tokens import fold_word, split_words
@@ -219,3 +219,22 @@ def word_count_by_extension(lines: DataFrame) -> DataFrame:
     """Word counts per file type (``ext``) for lines carrying a ``path``."""
     toks = lines.select(file_extension("path").alias("ext"), F.explode(split_words("line")).alias("word"))
     return count_by_key(toks, ["ext", "word"])
+
+
+def path_folders(path: str = "path") -> Column:
+    """All folders that a path lies in: '' and what stands before each '/', each once."""
+    parts = F.split(path, "/")
+    above = F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), lambda _, i: F.array_join(F.slice(parts, F.lit(1), i + 1), "/"))
+    return F.array_distinct(F.concat(F.array(F.lit("")), above))
+
+
+def word_count_by_folder_level(lines: DataFrame) -> DataFrame:
+    """folder, word and count for every folder at every level, each with all folders below it.
+
+    Words are counted per directly enclosing folder first, so that the levels
+    above add up counts, not tokens.
+    """
+    folder = F.when(F.contains("path", F.lit("/")), F.left("path", F.char_length("path") - F.char_length(F.substring_index("path", "/", -1))))
+    direct = count_by_key(words(lines.withColumn("_folder", F.coalesce(folder, F.lit(""))), keep=("_folder",)), ["_folder", "word"])
+    levels = direct.select(F.explode(path_folders("_folder")).alias("folder"), "word", "count")
+    return levels.groupBy("folder", "word").agg(F.sum("count").alias("count"))

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators import changes as ch
-from tallyfold.operators import keyed, salaries, similarity, sketches, staging, topics
+from tallyfold.operators import keyed, salaries, similarity, sketches, spelling, staging, timeline, topics
 from tallyfold.operators import words as wd
-from tallyfold.plans import jobs
+from tallyfold.plans import jobs, vocabularies
 from tallyfold.plans.outputs import write_tab_separated
 from tallyfold.session import new_work_dir
 from tallyfold.sources.tables import EMPLOYEE_SCHEMA, conform, table_scan
@@ -182,6 +182,23 @@ def file_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return topics.topic_clusters(_lines(spark, folder), k=8)
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare words one edit away from a word at least ten times as frequent, with that word as correction."""
+    return spelling.spelling_variants(wd.case_folded_word_count(_lines(spark, folder)))
+
+
+def word_count_by_folder_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every folder of the corpus at every level, each with all folders below it."""
+    return wd.word_count_by_folder_level(_lines(spark, folder))
+
+
+def stored_vocabulary_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct words per folder, estimated from stored summaries of each file's vocabulary."""
+    stored = new_work_dir(spark, "vocabularies")
+    vocabularies.add_vocabularies(_lines(spark, folder), stored)
+    return vocabularies.distinct_words_by(spark, stored, wd.path_folders(), "folder")
+
+
 def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded files whose bytes equal another file's."""
     return similarity.duplicate_files(_table(spark, folder, "text_files"))
@@ -338,7 +355,7 @@ def apply_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """The employee table after all valid change batches, written to a new location."""
     work = new_work_dir(spark, "apply_change_log")
     out = jobs.apply_change_log_job(
-        spark, f"{folder}/employee.parquet", f"{folder}/employee_changes.parquet", f"{work}/table", f"{work}/quarantine"
+        spark, f"{folder}/employee.parquet", f"{folder}/employee_changes.parquet", f"{work}/applied"
     )
     return table_scan(spark, out.table_path, EMPLOYEE_SCHEMA)
 
@@ -384,6 +401,25 @@ def employee_history(spark: SparkSession, folder: str) -> DataFrame:
     return ch.employee_history(_employee(spark, folder), _changes(spark, folder))
 
 
+def lookup_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lookup request answered with the employee row as it stood at the time of the request."""
+    return timeline.lookup_as_of(_table(spark, folder, "lookup_keys"), _employee(spark, folder), _changes(spark, folder))
+
+
+def payroll_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month: employees who joined and left, head count and salary total at its end."""
+    return timeline.payroll_by_month(_employee(spark, folder), _changes(spark, folder))
+
+
+def change_log_replay_by_received_order(spark: SparkSession, folder: str, reports: str | None = None) -> DataFrame:
+    """The employee table if batches apply in order of arrival; how many ids that adds, removes or changes is written as ``difference``."""
+    table, changes = _employee(spark, folder), _changes(spark, folder)
+    arrived = ch.apply_change_log(table, timeline.in_order_of_arrival(changes)).table
+    difference = snapshot_diff(ch.apply_change_log(table, changes).table, arrived)
+    _write_reports(spark, reports, "arrival_reports", difference=difference.groupBy("kind").agg(F.count(F.lit(1)).alias("ids")))
+    return arrived
+
+
 def employee_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Ids added, removed or changed by applying the change log."""
     before = _employee(spark, folder)
@@ -701,3 +737,13 @@ SELECT coalesce(e.id, w.id) AS id,
        CASE WHEN w.id IS NOT NULL THEN w.s ELSE e.salary END AS salary
 FROM employee e FULL OUTER JOIN win w ON e.id = w.id
 """
+
+# The folders of a path: '' and what stands before each '/'.
+FOLDER_LEVEL_COUNTS_SQL = f"""
+WITH levels AS (
+    SELECT path, unnest(list_distinct(list_concat([''], list_transform(
+        range(1, len(string_split(path, '/'))), i -> array_to_string(string_split(path, '/')[1:i], '/'))))) AS folder
+    FROM (SELECT DISTINCT path FROM text_lines)
+)
+SELECT folder, word, count(*) AS count FROM ({TOKENS_SQL}) JOIN levels USING (path) GROUP BY ALL
+"""

@@ -62,6 +62,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_jvm_path(spark, path)))
 
 
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """Files and folders below ``path`` that Spark's readers pass over because of their names.
+
+    These are names with a leading '.' or '_'; the empty marker of a finished
+    write is no data and left out.
+    """
+    fs, level, found = _fs(spark, path), path.rstrip("/"), []
+    while True:
+        for status in fs.globStatus(_jvm_path(spark, f"{level}/[._]*")) or []:
+            name = str(status.getPath().getName())
+            if name != "_SUCCESS" and not (name.startswith("_") and "=" in name):
+                found.append(str(status.getPath().toString()))
+        level += "/*"
+        # Only folders have anything below them, so the walk ends after the deepest one.
+        if not fs.globStatus(_jvm_path(spark, level)):
+            return found
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst``; ``dst`` must not exist.  Atomic on HDFS."""
     fs = _fs(spark, src)

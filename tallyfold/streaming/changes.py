@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tallyfold.functions.times import utc_hour, utc_instant
 from tallyfold.operators import changes as ch
 from tallyfold.session import path_exists, read_small_text, write_small_text
 from tallyfold.sources.tables import EMPLOYEE_SCHEMA, table_scan
@@ -62,13 +63,6 @@ def _checked(stream: DataFrame) -> DataFrame:
     return stream.withColumn("op_norm", norm).withColumn("status", status)
 
 
-def _utc_hour(spark: SparkSession, column: str) -> Column:
-    """Start of the UTC hour of a zoneless UTC time, whatever the session's time zone."""
-    c = F.col(column)
-    hour = c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.expr(f"extract(SECOND FROM {column})"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(spark.conf.get("spark.sql.session.timeZone")), hour).cast("timestamp")
-
-
 def hourly_change_counts(
     spark: SparkSession, src: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -80,7 +74,7 @@ def hourly_change_counts(
     """
     stream = change_stream(spark, src, max_files_per_trigger).dropDuplicates(["change_id"])
     counts = (
-        stream.select(_utc_hour(spark, "changed_at").alias("window_start"), ch.op_norm("op").alias("op_norm"))
+        stream.select(utc_hour("changed_at").alias("window_start"), ch.op_norm("op").alias("op_norm"))
         .groupBy("window_start", "op_norm")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
@@ -100,11 +94,7 @@ def watermarked_change_counts(
     micro-batch's watermark, so a row is dropped from the batch after the one
     that moved the watermark past it.
     """
-    # changed_at is a UTC wall-clock time without zone; read it as UTC whatever
-    # the session time zone.
-    session_tz = spark.conf.get("spark.sql.session.timeZone")
-    utc = F.convert_timezone(F.lit("UTC"), F.lit(session_tz), F.col("changed_at")).cast("timestamp")
-    stream = change_stream(spark, src, max_files_per_trigger).withColumn("event_time", utc)
+    stream = change_stream(spark, src, max_files_per_trigger).withColumn("event_time", utc_instant("changed_at"))
     counted = (
         stream.withWatermark("event_time", delay)
         .dropDuplicatesWithinWatermark(["change_id"])

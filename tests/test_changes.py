@@ -115,10 +115,10 @@ def test_jobs_and_resume_match_replay(spark, made_up, scratch):
     table.write.parquet(f"{scratch}/employee")
     log.write.parquet(f"{scratch}/changes")
     expected, _, last = replay(TABLE, LOG)
-    out = jobs.apply_change_log_job(spark, f"{scratch}/employee", f"{scratch}/changes", f"{scratch}/new", f"{scratch}/q")
-    assert rows(spark.read.parquet(out.table_path)) == expected and out.last_id == last
+    out = jobs.apply_change_log_job(spark, f"{scratch}/employee", f"{scratch}/changes", f"{scratch}/new")
+    assert rows(spark.read.parquet(out.table_path)) == expected and out.last_id == last == jobs.read_last_id(spark, f"{scratch}/new")
     with pytest.raises(FileExistsError):
-        jobs.apply_change_log_job(spark, f"{scratch}/employee", f"{scratch}/changes", f"{scratch}/new", f"{scratch}/q2")
+        jobs.apply_change_log_job(spark, f"{scratch}/employee", f"{scratch}/changes", f"{scratch}/new")
     work = f"{scratch}/resume"
     for _ in range(3):
         assert jobs.apply_change_log_resumable(spark, f"{scratch}/employee", f"{scratch}/changes", work, 2, max_steps=1) is None
@@ -187,8 +187,8 @@ def test_failed_job_leaves_no_result(spark, made_up, scratch):
     table, _ = made_up
     table.write.parquet(f"{scratch}/employee")
     with pytest.raises(Exception):
-        jobs.apply_change_log_job(spark, f"{scratch}/employee", f"{scratch}/no-such-log", f"{scratch}/new", f"{scratch}/q")
-    assert not os.path.exists(f"{scratch}/new") and not os.path.exists(f"{scratch}/q")
+        jobs.apply_change_log_job(spark, f"{scratch}/employee", f"{scratch}/no-such-log", f"{scratch}/new")
+    assert not os.path.exists(f"{scratch}/new")
 
 
 def test_snapshot_diff_matches_replay(spark, made_up):

@@ -25,6 +25,7 @@ CASES = {
     "hapax_words": (fj.hapax_words, fj.HAPAX_WORDS_SQL),
     "word_length_histogram": (fj.word_length_histogram, fj.WORD_LENGTH_HISTOGRAM_SQL),
     "document_frequency": (fj.document_frequency, fj.DOCUMENT_FREQUENCY_SQL),
+    "word_count_by_folder_level": (fj.word_count_by_folder_level, fj.FOLDER_LEVEL_COUNTS_SQL),
     "tf_idf": (fj.tf_idf, fj.TF_IDF_SQL),
     "word_bigrams": (fj.word_bigrams, fj.WORD_BIGRAMS_SQL),
     "duplicate_lines": (fj.duplicate_lines, fj.DUPLICATE_LINES_SQL),

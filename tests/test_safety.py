@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tallyfold.functions.times import utc_hour, utc_instant
+from tallyfold.operators.changes import ChangeLogResult
 from tallyfold.operators.ordering import previous_in_group
 from tallyfold.operators.salaries import id_gaps
 from tallyfold.operators.staging import conform_staging
 from tallyfold.plans import jobs
+from tallyfold.plans.jobs import word_count_job
+from tallyfold.plans.outputs import OverlappingOutputError, read_tab_separated, write_tab_separated
 from tallyfold.session import read_small_text, write_small_text
-from tallyfold.sources.tables import ConformError
-from tallyfold.sources.text import text_scan
+from tallyfold.sources.tables import EMPLOYEE_SCHEMA, ConformError
+from tallyfold.sources.text import HiddenFilesError, text_lines, text_scan
+from tallyfold.streaming.changes import CHANGES_SCHEMA
+from tallyfold.streaming.words import file_lines_stream
 
 BIG = 2**53
 
@@ -58,11 +66,77 @@ def test_listing_refuses_file_without_a_column(spark, tmp_path):
         jobs.employee_listing_job(spark, f"{tmp_path}/employee", f"{tmp_path}/out")
 
 
-def test_failed_table_write_publishes_nothing(spark, tmp_path):
-    good = spark.range(3)
-    bad = spark.range(3).selectExpr("raise_error('stopped') AS x")
-    with pytest.raises(Exception, match="stopped"):
-        jobs._publish_together(spark, {f"{tmp_path}/q": good, f"{tmp_path}/t": bad})
-    assert not [p for p in tmp_path.iterdir() if not p.name.startswith(".")]
-    jobs._publish_together(spark, {f"{tmp_path}/q": good, f"{tmp_path}/t": good})
-    assert spark.read.parquet(f"{tmp_path}/t").count() == 3
+@pytest.mark.parametrize("stop_at", [0, 1, 2, 3])
+def test_applied_log_appears_whole_or_not_at_all(spark, tmp_path, monkeypatch, stop_at):
+    spark.createDataFrame([(1, "A", "B", 5)], EMPLOYEE_SCHEMA).write.parquet(f"{tmp_path}/employee")
+    spark.createDataFrame([], CHANGES_SCHEMA).write.parquet(f"{tmp_path}/changes")
+    run = lambda: jobs.apply_change_log_job(spark, f"{tmp_path}/employee", f"{tmp_path}/changes", f"{tmp_path}/new")
+    steps = []
+
+    class Stopped(BaseException):
+        """Ends the job as a killed process would: nothing is tidied up."""
+
+    def stopping(step):
+        def act(*args, **kwargs):
+            if len(steps) == stop_at:
+                raise Stopped
+            steps.append(step)
+            return step(*args, **kwargs)
+        return act
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stopping(DataFrameWriter.parquet))
+        m.setattr(jobs, "write_small_text", stopping(jobs.write_small_text))
+        m.setattr(jobs, "rename_path", stopping(jobs.rename_path))
+        with pytest.raises(Stopped):
+            run()
+    assert len(steps) == stop_at and not (tmp_path / "new").exists()
+    out = run()
+    assert spark.read.parquet(out.table_path).count() == 1 and spark.read.parquet(out.quarantine_path).count() == 0
+    assert jobs.read_last_id(spark, f"{tmp_path}/new") == 1
+
+
+def test_failed_write_leaves_nothing_behind(spark, tmp_path):
+    spark.createDataFrame([(1, "A", "B", 5)], EMPLOYEE_SCHEMA).write.parquet(f"{tmp_path}/employee")
+    bad = spark.range(3).selectExpr("id AS change_id", "1 AS batch_id", "raise_error('stopped') AS op")
+    table = spark.read.parquet(f"{tmp_path}/employee")
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(jobs.ch, "apply_change_log", lambda *a: ChangeLogResult(table, bad, 1, lambda: table))
+        with pytest.raises(Exception, match="stopped"):
+            jobs.apply_change_log_job(spark, f"{tmp_path}/employee", f"{tmp_path}/employee", f"{tmp_path}/new")
+    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["employee"]
+
+
+def test_hidden_files_are_named_not_skipped(spark, tmp_path):
+    deep = tmp_path / "in" / "pkg" / "sub"
+    deep.mkdir(parents=True)
+    (tmp_path / "in" / "a.txt").write_text("x")
+    (tmp_path / "in" / "_SUCCESS").write_text("")
+    assert word_count_job(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 1
+    (deep / "__init__.py").write_text("y")
+    (tmp_path / "in" / ".env").write_text("z")
+    for read in (text_scan, text_lines, lambda s, p: word_count_job(s, p, f"{tmp_path}/out"), file_lines_stream):
+        with pytest.raises(HiddenFilesError) as e:
+            read(spark, f"{tmp_path}/in")
+        assert "pkg/sub/__init__.py" in str(e.value) and "/.env" in str(e.value)
+    assert text_scan(spark, f"{tmp_path}/in", skip_hidden=True).count() == 1
+
+
+def test_a_frame_never_overwrites_what_it_reads(spark, tmp_path):
+    write_tab_separated(spark.createDataFrame([("a", 1)], "word STRING, count BIGINT"), f"{tmp_path}/counts")
+    counts = read_tab_separated(spark, f"{tmp_path}/counts")
+    for dest in (f"{tmp_path}/counts", str(tmp_path)):
+        with pytest.raises(OverlappingOutputError):
+            write_tab_separated(counts, dest)
+    assert [tuple(r) for r in read_tab_separated(spark, f"{tmp_path}/counts").collect()] == [("a", 1)]
+
+
+def test_utc_hours_stay_apart_where_clocks_go_back(spark):
+    times = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2026-11-01 05:15:00', TIMESTAMP_NTZ'2026-11-01 06:15:00.25')) AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = times.select(F.unix_seconds(utc_hour("t")) % 86_400, F.unix_micros(utc_instant("t")) % 86_400_000_000).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(tuple(r) for r in got) == [(5 * 3600, 18_900_000_000), (6 * 3600, 22_500_250_000)]
