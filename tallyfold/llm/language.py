@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 
 def word_features(word: str) -> list[int]:
     """Hashed features of a lower-cased word: itself, affixes of 1 to 3 letters and its 3-grams."""
-    edged = f"<{word[:40]}>"
+    edged = f"<{word}>"
     parts = ["=" + word, edged[:2], edged[:3], edged[:4], edged[-2:], edged[-3:], edged[-4:]]
     parts += ["*" + edged[i:i + 3] for i in range(len(edged) - 2)]
     return [zlib.crc32(p.encode("utf-8", "replace")) % FEATURES for p in parts]

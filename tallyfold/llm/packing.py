@@ -115,14 +115,16 @@ def write_length_buckets(packed: DataFrame, dest: str) -> None:
 
 
 def packed_pieces(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Pieces of at most 2048 ids with the CRC-32 of their ids instead of the ids themselves."""
+    """All documents in pieces of at most 2048 ids: see :func:`pack_documents`.
+
+    Adds offset, a piece's place in its sequence, which is always 0.
+    """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(documents, path).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
-        F.lit(0).cast("long").alias("offset"),
-    )
+    return pack_documents(documents, path).withColumn("offset", F.lit(0).cast("long"))
 
 
 def power_of_two_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack every document of the folder; see :func:`packed_pieces`."""
-    return packed_pieces(read_table(spark, folder, "documents"))
+    """Pack every document of the folder; ids are given by their CRC-32."""
+    return packed_pieces(read_table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
