@@ -15,7 +15,7 @@ from tallyfold.llm.decontamination import without_benchmark
 from tallyfold.llm.language import with_known_language
 from tallyfold.llm.line_chunks import without_repeated_lines
 from tallyfold.llm.near_duplicates import without_near_duplicates
-from tallyfold.llm.packing import packed_pieces
+from tallyfold.llm.packing import packed_pieces, write_length_buckets
 from tallyfold.session import new_work_dir
 
 
@@ -43,7 +43,7 @@ def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every document into token sequences of power-of-two length."""
+    """Cut every document into token sequences of power-of-two length; ``ids`` are little-endian unsigned 32-bit numbers."""
     return packed_pieces(docs)
 
 
@@ -57,10 +57,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; returns the last one's result, read from its files."""
+    """Apply all stages to the folder's documents; returns the last one's result, read from its files.
+
+    The sequences are written with one folder per length, so that training
+    reads batches of equal length without padding.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = new_work_dir(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        done = stage(spark, docs, sf_dir)
+        if name == STAGES[-1][0]:
+            write_length_buckets(done, path)
+        else:
+            done.write.parquet(path)
+        docs = spark.read.schema(done.schema).parquet(path)
     return docs
