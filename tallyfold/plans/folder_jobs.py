@@ -742,7 +742,7 @@ FROM employee e FULL OUTER JOIN win w ON e.id = w.id
 FOLDER_LEVEL_COUNTS_SQL = f"""
 WITH levels AS (
     SELECT path, unnest(list_distinct(list_concat([''], list_transform(
-        range(1, len(string_split(path, '/'))), i -> array_to_string(string_split(path, '/')[1:i], '/'))))) AS folder
+        range(1, len(string_split(path, '/'))), lambda i: array_to_string(string_split(path, '/')[1:i], '/'))))) AS folder
     FROM (SELECT DISTINCT path FROM text_lines)
 )
 SELECT folder, word, count(*) AS count FROM ({TOKENS_SQL}) JOIN levels USING (path) GROUP BY ALL
