@@ -52,7 +52,8 @@ def change_stream(spark: SparkSession, src: str, max_files_per_trigger: int | No
     return reader.parquet(src)
 
 
-def _checked(stream: DataFrame) -> DataFrame:
+def checked_stream(stream: DataFrame) -> DataFrame:
+    """Add ``op_norm`` and ``status`` to streamed changes, by the rules of the change log's validation."""
     norm = ch.op_norm("op")
     status = (
         F.when(norm.isNull() | ~norm.isin(*ch.OPS), F.lit("bad_op"))
@@ -112,7 +113,7 @@ def latest_change_stream(
     spark: SparkSession, src: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the last valid update or delete per id (by batch_id, seq, change_id)."""
-    ok = _checked(change_stream(spark, src, max_files_per_trigger)).filter(
+    ok = checked_stream(change_stream(spark, src, max_files_per_trigger)).filter(
         (F.col("status") == "ok") & F.col("op_norm").isin("UPDATE", "DELETE")
     )
     best = ok.groupBy("id").agg(
