@@ -103,3 +103,50 @@ def in_order_of_arrival(changes: DataFrame) -> DataFrame:
     order = add_order_position(arrived, ["_arrived", "batch_id"], "_number").select("batch_id", "_number")
     numbered = changes.join(order, "batch_id")
     return numbered.select(*[F.col("_number").alias(c) if c == "batch_id" else F.col(c) for c in changes.columns])
+
+
+def undo_batches(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """What takes back each batch: batch_id, id, op and the row as it stood just before.
+
+    ``op`` is DELETE for a row that the batch added (its values are null),
+    UPDATE for one it changed and INSERT for one it removed.  A row added and
+    removed by one batch, or set to the salary it had, needs nothing.
+    """
+    lc = lifecycle(table, changes)
+    undo = lambda df, batch, op, salary: df.select(
+        F.col(batch).alias("batch_id"), "id", F.lit(op).alias("op"), salary.cast("int").alias("salary")
+    )
+    survived = F.col("died").isNull() | (F.col("died") != F.col("born"))
+    added = lc.spans.filter(F.col("born").isNotNull() & survived)
+    updated = salary_audit(lc).filter(F.col("old_salary") != F.col("new_salary")).join(lc.spans, "id").filter(
+        ~F.col("batch_id").eqNullSafe(F.col("born")) & ~F.col("batch_id").eqNullSafe(F.col("died"))
+    )
+    # An update by the deleting batch itself is taken back with it.
+    last = lc.effective.filter(F.col("died").isNull() | (F.col("batch_id") < F.col("died"))).groupBy("id").agg(
+        F.max(F.struct("batch_id", "salary")).alias("_last")
+    )
+    removed = (
+        lc.spans.filter(F.col("died").isNotNull() & (F.col("born").isNull() | survived)).select("id", "died")
+        .join(lc.rows.select("id", "salary"), "id").join(last, "id", "left")
+    )
+    told = (
+        undo(added, "born", "DELETE", F.lit(None))
+        .unionByName(undo(updated, "batch_id", "UPDATE", F.col("old_salary")))
+        .unionByName(undo(removed, "died", "INSERT", F.coalesce("_last.salary", "salary")))
+    )
+    kept = F.col("op") != "DELETE"
+    return told.join(lc.rows.select("id", "first_name", "last_name"), "id").select(
+        "batch_id", "id", "op", F.when(kept, F.col("first_name")).alias("first_name"), F.when(kept, F.col("last_name")).alias("last_name"), "salary"
+    )
+
+
+def rolled_back(table: DataFrame, undo: DataFrame, after: int) -> DataFrame:
+    """``table``, as all batches left it, returned to its state after batch ``after``.
+
+    Taking back the latest batch first leaves each row as it stood before the
+    earliest batch taken back, so only that one counts.
+    """
+    values = [c for c in table.columns if c != "id"]
+    first = undo.filter(F.col("batch_id") > after).groupBy("id").agg(F.min_by(F.struct("op", *values), "batch_id").alias("_row"))
+    back = first.filter(F.col("_row.op") != "DELETE").select("id", *[F.col(f"_row.{c}").alias(c) for c in values])
+    return table.join(first, "id", "left_anti").unionByName(back)

@@ -420,6 +420,18 @@ def change_log_replay_by_received_order(spark: SparkSession, folder: str, report
     return arrived
 
 
+def roll_back_batches(spark: SparkSession, folder: str, after: int | None = None, dest: str | None = None) -> DataFrame:
+    """The row changes that take back each batch; the table as it stood after batch ``after`` (by default the first) is written to ``dest``."""
+    table, changes = _employee(spark, folder), _changes(spark, folder)
+    work = new_work_dir(spark, "roll_back")
+    timeline.undo_batches(table, changes).write.parquet(f"{work}/undo")
+    undo = spark.read.parquet(f"{work}/undo")
+    first = changes.agg(F.min("batch_id")).first()[0] if after is None else after
+    if first is not None:
+        timeline.rolled_back(ch.apply_change_log(table, changes).table, undo, first).write.parquet(dest or f"{work}/table")
+    return undo
+
+
 def employee_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Ids added, removed or changed by applying the change log."""
     before = _employee(spark, folder)
