@@ -179,33 +179,48 @@ def test_repeated_line_chunks(spark, docs, nothing):
 
 
 def test_repeated_passages_go_whole(spark):
-    """Against looking through all earlier lines, on made-up texts with planted passages."""
+    """Against looking up every run of lines in all earlier ones, on made-up texts with planted passages."""
     r = random.Random(3)
     line = lambda n: " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(n))
     pair, long, run = [line(4), line(6)], line(51), [line(r.randint(2, 30)) for _ in range(9)]
+    edge = [[line(25), line(25)], [line(25), line(26)]]
     texts = [[line(5) for _ in range(r.randint(1, 8))] for _ in range(30)]
-    texts += [[line(3), *p, line(3)] for p in (pair, [long], run) for _ in range(4)]
-    texts += [run[2:7], ["one line"], ["one line"], ["one line", line(3)], [run[0], line(3), run[1]], *texts[:12]]
+    texts += [[line(3), *p, line(3)] for p in (pair, [long], run, ["x" * 501], *edge) for _ in range(4)]
+    texts += [run[1:8], ["one line"], ["one line"], ["one line", line(3)], [run[0], line(3), run[1]], *texts[:12]]
+    size = lambda lines: (sum(len(x.split()) for x in lines), sum(map(len, lines)))
     seen, expected = set(), []
     for t in texts:
         gone = set()
-        for i, a in enumerate(t):
-            units = [(i, i + 1, (a, t[i + 1]))] if i + 1 < len(t) else []
-            units += [(i, i, a)] if len(a.split()) > 50 else [(i, i, (a,))] if len(t) == 1 else []
-            for first, last, passage in units:
-                gone |= {first, last} if passage in seen else set()
-                seen.add(passage)
+        for i in range(len(t)):
+            for j in range(i + 1, len(t) + 1):
+                words, chars = size(t[i:j])
+                if words > 50 or chars > 500 or j - i == len(t):
+                    whole = words <= 50 and chars <= 500
+                    gone |= set(range(i, j)) if (whole, *t[i:j]) in seen else set()
+                    seen.add((whole, *t[i:j]))
         expected.append(("\n".join(x for i, x in enumerate(t) if i not in gone), len(gone)))
     docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING").repartition(3)
     out = line_chunks.without_repeated_lines(docs).orderBy("doc_id").collect()
     assert [(x["text"], x["removed_lines"]) for x in out] == expected
     assert all(x["text"] == "" for x in out[-12:])
-    later = "\n".join(x["text"] for x in out[31:34] + out[35:38] + out[39:])
-    assert not any(x in later for x in (*pair, long, *run[2:]))
+    assert "\n".join(x["text"] for x in out).count(pair[1]) == 4
+    later = "\n".join(x["text"] for x in out[35:38] + out[39:42])
+    assert not any(x in later for x in (long, *run))
+
+
+def test_short_runs_stay_and_a_repeating_text_keeps_its_first_passage(spark):
+    """Two made-up functions that end alike, a dialogue, and one line 30 times over."""
+    ends = "        }\n    }\n    return 0;\n}"
+    rows = [(1, f"int a() {{\n{ends}"), (2, f"int b() {{\n{ends}"), (3, "So?\nYes.\nNo."), (4, "Why?\nYes.\nNo."), (5, "\n".join(["ten words " * 5] * 30))]
+    out = line_chunks.without_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).orderBy("doc_id").collect()
+    assert [x["text"] for x in out[:4]] == [t for _, t in rows[:4]]
+    assert out[4]["text"].split("\n") == ["ten words " * 5] * 6
 
 
 def test_blank_lines_go_with_the_line_above(spark):
-    rows = [(1, "Heading\n\nfirst text\n\n\nsecond text"), (2, "\nHeading\n\nother text"), (3, "new\nfirst text\nsecond text\n\nend"), (4, " \n"), (5, " \n")]
+    """On made-up lines of 30 words."""
+    first, second = "first " * 30, "second " * 30
+    rows = [(1, f"Heading\n\n{first}\n\n\n{second}"), (2, "\nHeading\n\nother text"), (3, f"new\n{first}\n{second}\n\nend"), (4, " \n"), (5, " \n")]
     out = line_chunks.without_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).orderBy("doc_id").collect()
     assert [(x["text"], x["removed_lines"]) for x in out] == [(rows[0][1], 0), (rows[1][1], 0), ("new\nend", 3), (" \n", 0), (" \n", 0)]
 
