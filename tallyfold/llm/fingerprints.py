@@ -14,8 +14,22 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import read_table, text_key
 
-#: Code points in a piece, and hex digits of its digest.
-PIECE, DIGITS = 48, 8
+#: Words in a piece, on average, and hex digits of its digest.
+PIECE, DIGITS = 8, 8
+#: Where a word may end: after anything but letters and digits, and within scripts that put no spaces between words.
+WORD_END = r"(?<=[^\p{L}\p{N}\p{M}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}])"
+CUT = "\0"
+
+
+def _pieces(paragraph: Column) -> Column:
+    """A paragraph cut after every word whose checksum falls on a multiple of ``PIECE``.
+
+    As the words themselves choose the cuts, an edit changes only the piece it is in.
+    """
+    marked = F.transform(
+        F.split(paragraph, WORD_END), lambda w: F.when(F.crc32(w) % PIECE == 0, F.concat(w, F.lit(CUT))).otherwise(w)
+    )
+    return F.split(F.array_join(marked, ""), f"(?<={CUT})(?!$)")
 
 
 def tree_fingerprint(text: Column) -> Column:
@@ -23,9 +37,7 @@ def tree_fingerprint(text: Column) -> Column:
 
     A null text has the fingerprint of an empty one.
     """
-    pieces = lambda p: F.array_join(
-        F.transform(F.regexp_extract_all(p, F.lit("(?s).{1,%d}" % PIECE), F.lit(0)), lambda q: F.left(F.md5(q), F.lit(DIGITS))), ""
-    )
+    pieces = lambda p: F.array_join(F.transform(_pieces(p), lambda q: F.left(F.md5(q), F.lit(DIGITS))), "")
     paragraph = lambda p: F.struct(F.md5(p).alias("hash"), pieces(p).alias("pieces"))
     sections = F.split(F.coalesce(text, F.lit("")), r"(?<=\n\n)(?=[^\n])")
     tree = F.transform(sections, lambda s: F.transform(F.split(s, r"(?<=\n)"), paragraph))
