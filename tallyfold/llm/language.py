@@ -13,7 +13,7 @@ import re
 import zlib
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import read_table
@@ -21,8 +21,8 @@ from tallyfold.llm.columns import read_table
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Hashed features, words in a sequence, and words whose scores a task remembers.
 FEATURES, SEQUENCE, REMEMBERED = 1 << 17, 64, 600_000
-#: Labelled documents and words of each that training reads at most.
-TRAINING_DOCUMENTS, TRAINING_WORDS = 4_000, 64
+#: Labelled documents of each language, and words of each document, that training reads at most.
+TRAINING_DOCUMENTS, TRAINING_WORDS = 1_000, 64
 UNDETERMINED = "und"
 
 
@@ -168,20 +168,25 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> dict:
-    """Train on at most ``documents`` different texts of the rows (text, lang), chosen by a hash of the text.
-
-    Of each text a stretch of 4,000 code points is read, enough for the words
-    that training uses.  Only texts with hashes below a limit, about twice as
-    many as needed, are sorted, so that what tasks send does not grow with the
-    rows.  A text with several languages counts for the first in the alphabet.
+    """Train on at most ``documents`` different texts of every language in the rows (text, lang).
+
+    They are chosen by a hash of the text, language by language, so that a rare
+    language is learned in a collection of any size.  Of each text a stretch of
+    4,000 code points is read, enough for the words that training uses.  Only
+    texts with hashes below a limit, about twice as many as needed, are sorted,
+    so that what tasks send does not grow with the rows.  A text with several
+    languages counts for the first in the alphabet.
     """
-    usable = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).withColumn("h", F.xxhash64("text"))
-    different = usable.agg(F.approx_count_distinct("h")).first()[0]
-    limit = min(2**63 - 1, 2**64 * 2 * documents // max(different, 1) - 2**63)
+    usable = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang", F.xxhash64("text").alias("h"))
+    different = usable.groupBy("lang").agg(F.approx_count_distinct("h")).collect()
+    limits = [(lang, min(2**63 - 1, 2**64 * 2 * documents // max(n, 1) - 2**63)) for lang, n in different]
+    below = F.broadcast(labelled.sparkSession.createDataFrame(limits, "lang STRING, below BIGINT"))
+    by_hash = Window.partitionBy("lang").orderBy("h")
     chosen = (
-        usable.filter(F.col("h") <= limit)
+        usable.join(below, "lang").filter(F.col("h") <= F.col("below"))
         .groupBy("h").agg(F.min(F.struct("lang", F.substring("text", 1, 4_000).alias("text"))).alias("sample"))
-        .orderBy("h").limit(documents).select("sample.*")
+        .select("h", "sample.*").withColumn("place", F.row_number().over(by_hash)).filter(F.col("place") <= documents)
+        .orderBy("h").select("text", "lang")
     )
     return train([(r["text"], r["lang"]) for r in chosen.collect()])
 

@@ -281,3 +281,12 @@ def test_repeated_texts_leave_room_in_the_sample(spark, nothing):
     model = language.learn_languages(spark.createDataFrame(rows, "text STRING, lang STRING"), documents=6)
     assert model["labels"] == ["aa", "zz"]
     assert language.learn_languages(nothing)["labels"] == []
+
+
+def test_rare_languages_are_learned(spark):
+    """Three texts of one made-up language among 2,000 of another."""
+    rows = [(f"ab {'abcdefghij'[i % 10] * (i % 200 + 1)} {'klmnopqrst'[i // 200]}", "aa") for i in range(2000)]
+    rows += [(f"zulu {'xyz'[i]}", "zz") for i in range(3)]
+    model = language.learn_languages(spark.createDataFrame(rows, "text STRING, lang STRING"), documents=5)
+    assert model["labels"] == ["aa", "zz"]
+    assert [x[0] for x in language.Tagger(model).label(["zulu zulu", "ab ab"])] == ["zz", "aa"]
