@@ -208,14 +208,12 @@ def lifecycle(table: DataFrame, changes: DataFrame, last_id: int | None = None)
     return Lifecycle(checked, rows, spans, winners, effective, new_last)
 
 
-def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None = None) -> ChangeLogResult:
-    """Apply all batches of ``changes`` to ``table`` in batch order (see module notes)."""
-    lc = lifecycle(table, changes, last_id)
-    rows, effective = lc.rows, lc.effective
+def table_after(lc: Lifecycle) -> DataFrame:
+    """The rows that are left once all batches are applied, with their last salary."""
     alive = lc.spans.filter(F.col("died").isNull()).select("id")
-    last_update = effective.groupBy("id").agg(F.max(F.struct("batch_id", "salary")).alias("_u"))
-    final = (
-        rows.join(alive, "id", "left_semi")
+    last_update = lc.effective.groupBy("id").agg(F.max(F.struct("batch_id", "salary")).alias("_u"))
+    return (
+        lc.rows.join(alive, "id", "left_semi")
         .join(last_update, "id", "left")
         .select(
             "id",
@@ -225,8 +223,12 @@ def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None =
         )
     )
 
+
+def apply_change_log(table: DataFrame, changes: DataFrame, last_id: int | None = None) -> ChangeLogResult:
+    """Apply all batches of ``changes`` to ``table`` in batch order (see module notes)."""
+    lc = lifecycle(table, changes, last_id)
     quarantine = _quarantine(lc.checked, lc.spans, lc.winners)
-    return ChangeLogResult(final, quarantine, lc.last_id, lambda: salary_audit(lc))
+    return ChangeLogResult(table_after(lc), quarantine, lc.last_id, lambda: salary_audit(lc))
 
 
 def salary_audit(lc: Lifecycle) -> DataFrame:

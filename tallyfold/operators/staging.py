@@ -44,20 +44,24 @@ def conform_staging(staging: DataFrame) -> DataFrame:
     return typed.withColumn("status", status).withColumnRenamed("typed_salary", "salary")
 
 
+def latest_records(conformed: DataFrame) -> DataFrame:
+    """What the exports last said of each id: the ok record with the latest ``loaded_at``, then the highest record_id."""
+    ok = conformed.filter(F.col("status") == "ok")
+    latest = F.max(F.struct("loaded_at", "record_id", "first_name", "last_name", "salary")).alias("w")
+    return ok.groupBy("id").agg(latest).select("id", "w.record_id", "w.first_name", "w.last_name", "w.salary")
+
+
 def upsert_staging(table: DataFrame, conformed: DataFrame) -> DataFrame:
     """Merge ok records: per id the latest ``loaded_at`` (then highest record_id) wins.
 
     Existing ids take the winner's names and salary (NULL names included);
     new ids are added; rows without a record are unchanged.
     """
-    ok = conformed.filter(F.col("status") == "ok")
-    win = ok.groupBy("id").agg(
-        F.max(F.struct("loaded_at", "record_id", "first_name", "last_name", "salary")).alias("w")
-    ).select(
+    win = latest_records(conformed).select(
         F.col("id").alias("_wid"),
-        F.col("w.first_name").alias("_f"),
-        F.col("w.last_name").alias("_l"),
-        F.col("w.salary").alias("_s"),
+        F.col("first_name").alias("_f"),
+        F.col("last_name").alias("_l"),
+        F.col("salary").alias("_s"),
     )
     merged = table.join(win, table["id"] == win["_wid"], "full_outer")
     hit = F.col("_wid").isNotNull()
@@ -67,3 +71,27 @@ def upsert_staging(table: DataFrame, conformed: DataFrame) -> DataFrame:
         F.when(hit, F.col("_l")).otherwise(table["last_name"]).alias("last_name"),
         F.when(hit, F.col("_s")).otherwise(table["salary"]).cast("int").alias("salary"),
     )
+
+
+def export_disagreements(table: DataFrame, once_held: DataFrame, conformed: DataFrame) -> DataFrame:
+    """Where ``table`` differs from what the exports last said: id, finding, table_value, export_value, record_id.
+
+    finding names the column with another value ('first_name', 'last_name',
+    'salary'); an id that the table lacks is 'departed' if it is among the ids
+    of ``once_held``, else 'unknown', without values.  Null equals only null.
+    """
+    held = table.select("id", F.struct("first_name", "last_name", "salary").alias("now"))
+    known = once_held.select("id").distinct().withColumn("known", F.lit(True))
+    said = latest_records(conformed).join(held, "id", "left").join(known, "id", "left")
+    none = F.lit(None).cast("string")
+
+    def finding(name, old, new):
+        return F.struct(F.lit(name).alias("finding"), old.alias("table_value"), new.alias("export_value"))
+
+    differing = F.array(*[
+        F.when(~F.col(f"now.{c}").eqNullSafe(F.col(c)), finding(c, F.col(f"now.{c}").cast("string"), F.col(c).cast("string")))
+        for c in ("first_name", "last_name", "salary")
+    ])
+    absent = F.array(F.when(F.col("known"), finding("departed", none, none)).otherwise(finding("unknown", none, none)))
+    findings = F.when(F.col("now").isNull(), absent).otherwise(F.filter(differing, lambda f: f.isNotNull()))
+    return said.select("id", "record_id", F.inline(findings)).select("id", "finding", "table_value", "export_value", "record_id")

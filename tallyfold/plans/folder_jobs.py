@@ -25,6 +25,7 @@ from tallyfold.plans.outputs import write_tab_separated
 from tallyfold.session import new_work_dir
 from tallyfold.sources.tables import EMPLOYEE_SCHEMA, conform, table_scan
 from tallyfold.sources.text import split_text_column
+from tallyfold.sources.uploads import check_uploads
 
 CHANGE_COLUMNS = [
     "change_id", "batch_id", "seq", "op", "id", "first_name", "last_name", "salary", "changed_at", "received_at",
@@ -106,6 +107,11 @@ def file_stats(spark: SparkSession, folder: str) -> DataFrame:
     return wd.file_stats(_lines(spark, folder))
 
 
+def check_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every uploaded file with its state, size and lines; those that can't be counted go to a report folder."""
+    return check_uploads(_table(spark, folder, "text_files"), new_work_dir(spark, "unusable_uploads"))
+
+
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 most frequent words."""
     return wd.top_words(wd.word_count(_lines(spark, folder)), 100)
@@ -465,6 +471,13 @@ def conform_employee_staging(spark: SparkSession, folder: str) -> DataFrame:
     return conformed.select("record_id", "id", "first_name", "last_name", "salary", "loaded_at", "status")
 
 
+def reconcile_employee_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every disagreement between the table after its change log and the latest export of each employee."""
+    life = ch.lifecycle(_employee(spark, folder), _changes(spark, folder))
+    conformed = staging.conform_staging(_table(spark, folder, "employee_staging"))
+    return staging.export_disagreements(ch.table_after(life), life.rows, conformed)
+
+
 def upsert_employee_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The table merged with the latest valid staging record per id, written anew."""
     conformed = staging.conform_staging(_table(spark, folder, "employee_staging"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from conftest import rows
-from tallyfold.operators.staging import conform_staging, upsert_staging
+from replay import replay
+from tallyfold.operators.staging import conform_staging, export_disagreements, upsert_staging
+from tallyfold.plans import folder_jobs
 from tallyfold.sources.tables import EMPLOYEE_SCHEMA
 
 T = dt.datetime(2026, 1, 1)
@@ -64,3 +66,42 @@ def test_upsert_latest_record_wins(spark):
     merged = upsert_staging(table, conform_staging(recs))
     assert rows(merged) == [(12, "new", "row", 50), (7, "tie-high", "z", 40), (9, "keep", "me", 2)]
     assert rows(upsert_staging(table, conform_staging(recs))) == rows(merged)
+
+
+def test_disagreements_with_exports(spark):
+    table = spark.createDataFrame([(1, "a", None, 10), (2, "Bo", "x", -5), (3, None, "", 7)], EMPLOYEE_SCHEMA)
+    recs = [
+        (1, "1", "a", None, "10", "f", T),
+        (2, "2", "bo", "x ", "5", "f", T),
+        (3, "3", "", "", "7", "f", T),
+        (4, "4", "gone", "x", "1", "f", T),
+        (5, "5", "never", "x", "1", "f", T),
+        (6, "6", "bad", "record", "?", "f", T),
+    ]
+    conformed = conform_staging(spark.createDataFrame(recs * 2, SCHEMA))
+    once = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 4)], "id BIGINT")
+    assert rows(export_disagreements(table, once, conformed)) == [
+        (2, "first_name", "Bo", "bo", 2), (2, "last_name", "x", "x ", 2), (2, "salary", "-5", "5", 2),
+        (3, "first_name", None, "", 3), (4, "departed", None, None, 4), (5, "unknown", None, None, 5),
+    ]
+
+
+def test_reconciling_whole_tables_against_a_replay(spark, sf_small):
+    read = lambda name: spark.read.parquet(f"{sf_small}/{name}.parquet")
+    stored, changes = ([r.asDict() for r in read(n).collect()] for n in ("employee", "employee_changes"))
+    final, _, last_id = replay(stored, changes)
+    now = {r[0]: r[1:] for r in final}
+    once = {r["id"] for r in stored}
+    once |= set(range(max(once) + 1, last_id + 1))
+    said = {}
+    for r in conform_staging(read("employee_staging")).filter("status = 'ok'").collect():
+        said[r["id"]] = max(said.get(r["id"], ()), (r["loaded_at"], r["record_id"], r))
+    expected = []
+    for i, (_, record, r) in said.items():
+        if i not in now:
+            expected.append((i, "departed" if i in once else "unknown", None, None, record))
+            continue
+        for c, old in zip(("first_name", "last_name", "salary"), now[i]):
+            if old != r[c]:
+                expected.append((i, c, None if old is None else str(old), None if r[c] is None else str(r[c]), record))
+    assert rows(folder_jobs.reconcile_employee_exports(spark, sf_small)) == sorted(expected, key=repr)
