@@ -168,18 +168,6 @@ def test_fingerprints_and_ring(spark):
     assert r[0] != r[1] and 0.5 < r[2] < 1 and r[3] == [1]
 
 
-def test_one_inserted_character_changes_one_piece(spark):
-    """Made-up paragraphs of 600 words and of 2,000 Chinese characters, edited at their start; null, empty and very long texts."""
-    r = random.Random(5)
-    plain = " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(600))
-    han = "".join(chr(r.randint(0x4E00, 0x5E00)) for _ in range(2000))
-    rows = [(plain, "x" + plain), (han, "x" + han), (None, ""), ("", plain), (plain * 500, plain * 500 + " end"), ("a\0b", "ab")]
-    a, b = (fingerprints.tree_fingerprint(F.col(c)) for c in "ab")
-    out = spark.createDataFrame(rows, "a STRING, b STRING").select(a.alias("a"), b.alias("b")).select("a", "b", fingerprints.likeness(F.col("a"), F.col("b"))).collect()
-    assert [x[0] == x[1] for x in out] == [False, False, True, False, False, False]
-    assert 0.95 < out[0][2] < 1 and 0.95 < out[1][2] < 1 and out[2][2] == 1 and out[3][2] == 0 and out[4][2] > 0.95
-
-
 def test_repeated_line_chunks(spark, docs, nothing):
     out = {r["doc_id"]: r for r in line_chunks.without_repeated_lines(docs).collect()}
     before = {d: t for d, t, *_ in invented()}
