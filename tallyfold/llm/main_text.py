@@ -2,11 +2,11 @@
 
 A page is read as a row of words and tags.  Words count for the part they are
 in, tags against it, and one linear scan finds the part with the greatest
-sum.  The weights come from labelled pages, those that mark their article:
-words in elements that lie outside articles there (menus, adverts, footers)
-count negative, and so do tags the more they belong outside.  Boxes within an
-article (adverts, forms, related links) are left out and count nothing, so the
-article goes on after them.
+sum.  A few names always mean menus, adverts and the like; what other names
+mean is learned from labelled pages, those that mark their article: a name
+whose words mostly stand outside articles there counts negative on all pages.
+Boxes within an article (adverts, forms, related links) are left out and count
+nothing, so the article goes on after them.
 """
 
 from __future__ import annotations
@@ -21,44 +21,78 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import read_table
 
-#: Comments, elements whose content is no text, and tags; quoted values may hold ">".
+#: Attributes of a tag: values in quotes may hold ">", quotes elsewhere are plain characters.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+"""
+#: Comments, elements whose content is no text, tags, and a last "<" that no ">" follows.
+#: No part is read twice, so the time grows with the page whatever is left open.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"<]*"|'[^'<]*'|[^'">])*)>|<[!?][^>]*>""",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(script|style|noscript|textarea|iframe)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+>?+|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>"
+    r"|</?[a-z][^\s/>]*+\s++[^\s=>]++=.*+"
+    r"|(</?[a-z].*+)"
+    r"|<[!?/][^>]*+>?+",
     re.I | re.S,
 )
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
 #: Elements that start a new block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " head header hr html li main nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
 #: Elements that say what their text is for; all others belong to the nearest of these.
-PARTS = frozenset("head body nav header footer aside form main article section div dialog figure fieldset table button".split())
-#: Elements, and words in class, id or role, that are never part of an article.
-OUTSIDE = frozenset("head nav footer aside form dialog button".split())
-OUTSIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|popup"
-    r"|promo\w*|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I,
+PARTS = frozenset(
+    "head body nav header footer aside form main article section div dialog figure fieldset table button select template svg object".split()
+)
+#: Elements that are never part of an article.
+OUTSIDE = frozenset("head nav footer aside form dialog button select template svg object".split())
+#: Words in class, id or role that always mean a part outside the article.
+OUTSIDE_WORD = re.compile(
+    r"ads?|adverts?|advertis\w*|breadcrumbs?|comments|cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter|popup|promo|promotion"
+    r"|replies|sidebar|signup|sponsor(?:s|ed)?|widget"
+)
+#: Words that mean such a part only where no other word says what it is about ("share-buttons", not "social policy").
+UNCLEAR_WORDS = frozenset("banner comment consent notice related reply share sharing social subscribe".split())
+#: Words that say nothing about the text.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons container content form icons inner item items left links list posts right section site"
+    " slot text thread title top wrap wrapper".split()
 )
 #: Elements whose articles and headlines are not the page's own.
 ASIDE = frozenset("nav footer aside".split())
 #: Elements that may stand in the head; any other one ends it.
 IN_HEAD = frozenset("html head title meta link base basefont bgsound noframes".split())
-#: Labelled pages that the weights are learned from at most, and names that they are kept for.
-LABELLED_PAGES, NAMES = 2_000, 5_000
+#: Pages that are searched for labelled ones, about, and words that a name must have outside articles to count negative.
+SAMPLED_PAGES, SURE_WORDS = 4_000, 50
+#: Weight of a word in a part that no learned name tells more about.
+USUAL = 0.5
+
+
+def part_names(attributes: str) -> tuple[str, ...]:
+    """Distinct lower-case words of a tag's class, id and role, without digits and layout words."""
+    values = (m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes) if m[1].lower() in ("class", "id", "role"))
+    words = {w for value in values for w in re.split(r"[\W\d_]+", html.unescape(value).lower())}
+    return tuple(sorted(words - LAYOUT_WORDS - {""}))
+
 
+def names_outside(names: tuple[str, ...], weights: dict[str, float]) -> bool:
+    """Whether a part of these names lies outside the article."""
+    if any(OUTSIDE_WORD.fullmatch(n) for n in names):
+        return True
+    return bool(names) and all(n in UNCLEAR_WORDS or weights.get(n, USUAL) < 0 for n in names)
 
-def page_events(page: str) -> list[tuple]:
+
+def page_events(page: str, weights: dict[str, float]) -> list[tuple]:
     """("text", part, raw text), ("open" or "close", part, its name) and ("tag", part around it, tag name) in page order.
 
-    A part is (name, name with class, id and role, outside?, box?): whether it is
-    no part of the article, and whether it is a box within one.  Elements
+    A part is (element, names, outside?, box?): whether it is no part of the
+    article, and whether it is a box within one.  Elements
     around the page's article never do, whatever they are called: many pages
     note on their outermost element that there is a sidebar or menu.  The
-    article is ``main`` and the first ``article`` or, without one, the first ``h1``.
+    article is ``main`` and the first ``article`` or, without one, what stands
+    with the first ``h1``.
     """
-    parts = [("body", "body", False, 0)]
+    parts: list[tuple] = [("body", (), False, 0)]
     stack, events = [0], []
     names: Counter = Counter()
     around: set[int] = set()
@@ -82,6 +116,8 @@ def page_events(page: str) -> list[tuple]:
         if m.start() > at:
             events.append(("text", stack[-1], page[at:m.start()]))
         at = m.end()
+        if m[5]:
+            events.append(("text", stack[-1], m[5]))
         name = (m[3] or "").lower()
         if not name:
             continue
@@ -94,9 +130,9 @@ def page_events(page: str) -> list[tuple]:
         if names["head"] and name not in IN_HEAD:
             leave("head")
         if name in PARTS and not m[4].endswith("/"):
-            words = " ".join(sorted({w for g in NAMED.findall(m[4]) for w in "".join(g).lower().split()}))
-            outside = name in OUTSIDE or bool(OUTSIDE_WORDS.search(words)) or (name == "header" and not names["article"])
-            parts.append((name, f"{name} {words}".strip(), outside, stack[-1]))
+            called = part_names(m[4])
+            outside = name in OUTSIDE or names_outside(called, weights) or (name == "header" and not names["article"] + names["main"])
+            parts.append((name, called, outside, stack[-1]))
             stack.append(len(parts) - 1)
             events.append(("open", stack[-1], name))
             names[name] += 1
@@ -108,7 +144,7 @@ def page_events(page: str) -> list[tuple]:
         elif name == "article" and not has_article and not aside:
             keep(stack[-1])
             has_article = True
-        elif name == "h1" and headline is None and not aside and not names["header"]:
+        elif name == "h1" and headline is None and not aside and (names["main"] or not names["header"]):
             headline = stack[-1]
     if at < len(page):
         events.append(("text", stack[-1], page[at:]))
@@ -118,26 +154,33 @@ def page_events(page: str) -> list[tuple]:
     within: list[bool] = []
     for i, (name, label, outside, parent) in enumerate(parts):
         outside = i not in around and (outside or (i > 0 and told[parent][2]))
-        within.append((i > 0 and within[parent]) or (name in ("article", "main") and not outside))
+        own = name in ("article", "main") or (i > 0 and i == headline and not has_article)
+        within.append((i > 0 and within[parent]) or (own and not outside))
         told.append((name, label, outside, outside and within[i]))
     return [(kind, told[part], value) for kind, part, value in events]
 
 
-def count_parts(page: str) -> Counter:
-    """(part, in the article?) counts of a page's words; nothing for a page that marks no article."""
+def count_names(page: str) -> Counter:
+    """(name, in the article?) counts of a page's words; nothing for a page that marks no article."""
     counts: Counter = Counter()
     depth, articles = 0, 0
-    for kind, part, value in page_events(page):
-        if kind in ("open", "close") and part[0] in ("article", "main"):
+    for kind, part, value in page_events(page, {}):
+        if kind in ("open", "close") and part[0] in ("article", "main") and not part[2]:
             depth += 1 if kind == "open" else -1
             articles += kind == "open"
-        elif kind == "text" and (n := len(value.split())):
-            counts[part[1], depth > 0 and not part[2]] += n
+        elif kind == "text" and not part[2] and (n := len(value.split())):
+            for name in part[1]:
+                counts[name, depth > 0] += n
     return counts if articles else Counter()
 
 
-def learn_weights(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, float]:
-    """Weight of a word in each named part, from at most ``most`` pages (html) that mark their article."""
+def learn_weights(pages: DataFrame, most: int = SAMPLED_PAGES) -> dict[str, float]:
+    """Weight of a word in parts of each name, learned from labelled pages (page_id, url, html).
+
+    About ``most`` pages, chosen by a hash of page_id and url, are searched for
+    an ``article`` or ``main`` element.  Names that stand outside articles
+    count negative, those with few words there or more within are left out.
+    """
 
     def count(batches):
         import pandas as pd
@@ -145,31 +188,32 @@ def learn_weights(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, flo
         for pdf in batches:
             total: Counter = Counter()
             for page in pdf["html"]:
-                total.update(count_parts(page))
-            yield pd.DataFrame([(p, i, n) for (p, i), n in total.items()], columns=["part", "inside", "n"])
+                total.update(count_names(page))
+            yield pd.DataFrame([(p, i, n) for (p, i), n in total.items()], columns=["name", "inside", "n"])
 
-    labelled = pages.select("html").filter(F.lower("html").rlike("<(article|main)[ >]")).limit(most)
-    counts = labelled.mapInPandas(count, "part STRING, inside BOOLEAN, n BIGINT").groupBy("part").agg(
+    share = min(1.0, most / max(1, pages.count()))
+    chosen = F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)) < int(share * 1_000_000)
+    labelled = pages.filter(chosen).select("html").filter(F.lower("html").rlike(r"<(article|main)[\s>]"))
+    counts = labelled.mapInPandas(count, "name STRING, inside BOOLEAN, n BIGINT").groupBy("name").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("within"), F.sum("n").alias("n")
     )
-    common = counts.orderBy(F.desc("n"), "part").limit(NAMES).collect()
-    return {r["part"]: max(-2.0, min(1.0, math.log((r["within"] + 1) / (r["n"] - r["within"] + 1)))) for r in common}
+    telling = counts.filter((F.col("n") >= SURE_WORDS) & (F.col("n") > 3 * F.col("within"))).collect()
+    return {r["name"]: max(-2.0, math.log((r["within"] + 1) / (r["n"] - r["within"] + 1))) for r in telling}
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """Text of the best part of a page: one line per block, white space as single spaces."""
     best, best_sum, start, total = (0, 0), 0.0, 0, 0.0
-    events = page_events(page)
+    events = page_events(page, weights)
     for i, (kind, part, value) in enumerate(events):
         if part[3]:
             continue
         if kind == "text":
-            weight = -1.0 if part[2] else weights.get(part[1], 0.5)
-            total += weight * len(value.split())
+            total += (min([-1.0, *(weights.get(n, 0.0) for n in part[1])]) if part[2] else USUAL) * len(value.split())
         elif kind == "tag":
             total -= 0.01
         else:
-            total -= 2.0 if part[2] else max(0.05, -weights.get(part[1], 0.0))
+            total -= 2.0 if part[2] else 0.05
         if total <= 0:
             start, total = i + 1, 0.0
         elif total > best_sum:
@@ -177,7 +221,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     blocks, current = [], []
     for kind, part, value in events[best[0]:best[1]]:
         if kind == "text":
-            if not part[2] and weights.get(part[1], 0.5) > 0:
+            if not part[2]:
                 current.append(value)
         elif value == "br":
             current.append(" ")
@@ -190,7 +234,10 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """page_id, url and text of every page (page_id, url, html); the text is empty if there is none."""
+    """page_id, url and text of every page (page_id, url, html).
+
+    The text is empty if there is none, also where html is null; no pages give no rows.
+    """
 
     def extract(batches):
         import pyarrow as pa
