@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import read_table, text_key
 
-#: Code points in a piece, and hex digits of its digest.
-PIECE, DIGITS = 48, 8
+#: A piece ends with the first fitting word end after 24 code points: one before a to m or before anything but a to z.
+#: Words set the cuts, so pieces soon fall together again after an edit.  Text without such places is cut by length.
+PIECE = r"(?is).{24,160}?[^\p{L}\p{N}\p{M}](?![n-z])|.{1,160}"
+#: Hex digits of a piece's digest.
+DIGITS = 8
 
 
 def tree_fingerprint(text: Column) -> Column:
@@ -24,7 +27,7 @@ def tree_fingerprint(text: Column) -> Column:
     A null text has the fingerprint of an empty one.
     """
     pieces = lambda p: F.array_join(
-        F.transform(F.regexp_extract_all(p, F.lit("(?s).{1,%d}" % PIECE), F.lit(0)), lambda q: F.left(F.md5(q), F.lit(DIGITS))), ""
+        F.transform(F.regexp_extract_all(p, F.lit(PIECE), F.lit(0)), lambda q: F.left(F.md5(q), F.lit(DIGITS))), ""
     )
     paragraph = lambda p: F.struct(F.md5(p).alias("hash"), pieces(p).alias("pieces"))
     sections = F.split(F.coalesce(text, F.lit("")), r"(?<=\n\n)(?=[^\n])")
