@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyfold.operators import changes as ch
 from tallyfold.operators import keyed, salaries, similarity, sketches, spelling, staging, timeline, topics
 from tallyfold.operators import words as wd
+from tallyfold.operators.entered_twice import likely_same_employee as entered_twice
 from tallyfold.plans import jobs, vocabularies
 from tallyfold.plans.outputs import write_tab_separated
 from tallyfold.session import new_work_dir
@@ -322,6 +323,11 @@ def duplicate_names(spark: SparkSession, folder: str) -> DataFrame:
     return salaries.duplicate_names(_employee(spark, folder))
 
 
+def likely_same_employee(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees probably entered before under a slightly different name, with the earlier entry."""
+    return entered_twice(_employee(spark, folder))
+
+
 def name_prefix_search(spark: SparkSession, folder: str) -> DataFrame:
     """Employees whose last name starts with 'br', ignoring case and edge spaces."""
     return salaries.name_prefix_search(_employee(spark, folder), "br")
