@@ -129,6 +129,17 @@ def test_jobs_and_resume_match_replay(spark, made_up, scratch):
     assert rows(spark.read.parquet(f"{scratch}/employee")) == sorted((tuple(r.values()) for r in TABLE), key=repr)
 
 
+def test_resumable_steps_grow_with_the_log(spark, scratch):
+    table = spark.createDataFrame([(1, "a", "b", 0)], "id BIGINT, first_name STRING, last_name STRING, salary INT")
+    table.write.parquet(f"{scratch}/employee")
+    log = [change(n, n, 1, "UPDATE", 1, salary=n) for n in range(1, 32)]
+    spark.createDataFrame([tuple(c.values()) for c in log], CHANGES_SCHEMA).write.parquet(f"{scratch}/changes")
+    final = jobs.apply_change_log_resumable(spark, f"{scratch}/employee", f"{scratch}/changes", f"{scratch}/work", 1)
+    assert rows(spark.read.parquet(final)) == [(1, "a", "b", 31)]
+    # 1, 2, 4, 8 and 16 batches.
+    assert final.endswith("step-000005")
+
+
 def test_scale_tables_match_replay(spark, data_root):
     for name in ("sf0.01", "odd"):
         folder = os.path.join(data_root, name)
