@@ -12,6 +12,8 @@ that end on a word after one edit are its neighbours.
   behind the half that must agree, where the trie is no longer dense.
 
 The frontier is saved after every level, so a lost executor repeats one level.
+Saved tables are compressed and look small enough to broadcast when their rows
+would fill the driver's memory, so all joins ask for a merge join.
 """
 
 from __future__ import annotations
@@ -84,10 +86,10 @@ def word_paths(vocabulary: DataFrame) -> DataFrame:
         placed.groupBy("node").agg(F.min("next").alias("_least"), F.max("next").alias("_most"), F.min("at").alias("_at"))
         .filter((F.col("_least") != F.col("_most")) | (F.col("_least") == -1) | (F.col("_at") == 0)).select("node")
     )
-    paths = placed.select("last", "at", "node").join(forks, "node").groupBy("last").agg(
+    paths = placed.select("last", "at", "node").join(forks.hint("merge"), "node").groupBy("last").agg(
         F.sort_array(F.collect_list(F.struct("at", "node"))).alias("path")
     )
-    return nodes.select("word", "back", "letters", "last").join(paths, "last").drop("last")
+    return nodes.select("word", "back", "letters", "last").join(paths.hint("merge"), "last").drop("last")
 
 
 def trie_edges(paths: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
         .when(fits, F.array(to(size, False))).otherwise(edit)
     )
     return (
-        frontier.join(edges, "node").select("word", "letters", F.col("child").alias("node"), "ends_word", F.explode(moves).alias("_to"))
+        frontier.join(edges.hint("merge"), "node").select("word", "letters", F.col("child").alias("node"), "ends_word", F.explode(moves).alias("_to"))
         .filter(F.col("_to").isNotNull()).select("word", "letters", "node", "ends_word", "_to.at", "_to.edited")
     )
 
@@ -168,18 +170,18 @@ def spelling_groups(words: DataFrame, shortest: int = 6, least: int = 5, ratio:
     counted = words.filter(F.char_length("word") >= shortest).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     vocabulary = Saved(counted.filter(F.col("n") >= least), "vocabulary").table
     near = (
-        one_edit_neighbours(vocabulary).join(vocabulary.select(F.col("word").alias("neighbour"), F.col("n").alias("m")), "neighbour")
+        one_edit_neighbours(vocabulary).join(vocabulary.select(F.col("word").alias("neighbour"), F.col("n").alias("m")).hint("merge"), "neighbour")
         .groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.max("m").alias("m"), F.min(F.struct((-F.col("m")).alias("m"), "neighbour")).alias("best"))
     )
     meant = F.col("m") >= ratio * F.col("n")
     grouped = Saved(
-        vocabulary.join(near, "word", "left").select(
+        vocabulary.join(near.hint("merge"), "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
             F.when(meant, F.col("best.neighbour")).alias("form"), F.when(meant, F.col("m")).alias("form_n"),
         ),
         "spellings",
     ).table
-    return grouped.join(_roots(grouped), "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return grouped.join(_roots(grouped).hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def _roots(grouped: DataFrame) -> DataFrame:
@@ -191,7 +193,7 @@ def _roots(grouped: DataFrame) -> DataFrame:
     links = grouped.filter(F.col("form").isNotNull()).select("word", F.col("form").alias("root"))
     while True:
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        joined = Saved(links.join(onward, "root", "left"), "roots").table
+        joined = Saved(links.join(onward.hint("merge"), "root", "left"), "roots").table
         links = joined.select("word", F.coalesce("_next", "root").alias("root"))
         if joined.filter(F.col("_next").isNotNull()).isEmpty():
             return links
