@@ -24,18 +24,34 @@ GAP = "\x01"
 def one_edit_apart(values: DataFrame, value: str, *same: str) -> DataFrame:
     """Pairs of rows whose ``value`` differs by one inserted, removed or replaced character.
 
-    ``values`` has distinct rows; the columns ``same`` must agree.  Returns the
-    rows as structs a and b, each pair in both orders.  Texts one edit apart
-    become equal when each loses at most one character, so only those that meet
-    there are compared; the alphabet bounds their number, not the table.
+    ``values`` has distinct rows and is saved, as its rows are numbered in
+    place; the columns ``same`` must agree.  Returns the rows as structs a and
+    b, each pair in both orders.  Texts one edit apart become equal when both
+    lose the character at the same place, or one of them loses the first of a run
+    of equal characters.  That holds for one place only, so each pair is found
+    once, and only hashes, places and row numbers are dealt out.
     """
     lost = F.transform(
         F.sequence(F.lit(0), F.char_length(value)),
-        lambda at: F.xxhash64(F.concat(F.left(value, at - 1), F.substring(value, at + 1, F.length(value)))),
+        lambda at: F.struct(
+            F.xxhash64(F.concat(F.left(value, at - 1), F.substring(value, at + 1, F.length(value))), *same).alias("key"),
+            at.alias("at"),
+            ((at == 1) | ((at > 1) & (F.substring(value, at, F.lit(1)) != F.substring(value, at - 1, F.lit(1))))).alias("first"),
+        ),
     )
-    keys = values.select(F.struct(*values.columns).alias("row"), *same, F.explode(F.array_distinct(lost)).alias("_key"))
-    a, b = keys.withColumnRenamed("row", "a"), keys.withColumnRenamed("row", "b")
-    return a.join(b, ["_key", *same]).filter(F.levenshtein(f"a.{value}", f"b.{value}") == 1).select("a", "b").distinct()
+    numbered = values.withColumn("row", F.monotonically_increasing_id())
+    rows, keys = numbered.select("row", F.struct(*values.columns).alias("value")), numbered.select("row", F.inline(lost))
+    a, b = (keys.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("row", "at", "first")]) for side in "ab")
+    replaced = (F.col("at_a") == F.col("at_b")) & (F.col("at_a") > 0) & (F.col("row_a") != F.col("row_b"))
+    inserted = ((F.col("at_a") == 0) & F.col("first_b")) | ((F.col("at_b") == 0) & F.col("first_a"))
+    met = a.join(b, "key").filter(replaced | inserted).select("row_a", "row_b")
+    for side in "ab":
+        met = met.join(rows.select(F.col("row").alias(f"row_{side}"), F.col("value").alias(side)), f"row_{side}")
+    # Different texts may have the same hash.
+    agree = F.levenshtein(f"a.{value}", f"b.{value}") == 1
+    for c in same:
+        agree &= F.col(f"a.{c}") == F.col(f"b.{c}")
+    return met.filter(agree).select("a", "b")
 
 
 def true_partners_per_row(pairs: DataFrame, rows: int) -> float:
@@ -72,18 +88,20 @@ def likely_same_employee(table: DataFrame, least: float = 0.5) -> DataFrame:
     entries = entries.withColumn("name", F.concat("first_name", F.lit(GAP), "last_name")).checkpoint()
     rows = entries.agg(F.sum("n")).first()[0] or 0
 
-    pairs = one_edit_apart(entries, "name", "salary")
+    # Chance partners follow from a row's own values, so they are worked out per row, not per pair.
+    known = entries
     for c in ("first_name", "last_name"):
-        counts = entries.groupBy(c).agg(F.sum("n").alias("n"))
+        counts = entries.groupBy(c).agg(F.sum("n").alias("n")).checkpoint()
         near = one_edit_apart(counts, c).groupBy(F.col(f"a.{c}").alias(c)).agg(F.sum("b.n").alias("near"))
         shares = counts.join(near, c, "left").select(
-            F.col(c).alias(f"_{c}"), (F.col("n") / rows).alias(f"{c}_share"), (F.coalesce("near", F.lit(0)) / rows).alias(f"{c}_near")
+            c, (F.col("n") / rows).alias(f"{c}_share"), (F.coalesce("near", F.lit(0)) / rows).alias(f"{c}_near")
         )
-        pairs = pairs.join(shares, F.col(f"a.{c}") == F.col(f"_{c}"))
-    paid = entries.groupBy(F.col("salary").alias("_salary")).agg(F.sum("n").alias("with_salary"))
+        known = known.join(shares, c)
+    paid = entries.groupBy("salary").agg(F.sum("n").alias("with_salary"))
     chance = F.col("first_name_near") * F.col("last_name_share") + F.col("first_name_share") * F.col("last_name_near")
-    pairs = pairs.join(paid, F.col("a.salary") == F.col("_salary")).select(
-        "a", "b", (chance * F.col("with_salary")).alias("expected"), (F.col("a.n") * F.col("b.n")).alias("n")
+    known = known.join(paid, "salary").select(*entries.columns, (chance * F.col("with_salary")).alias("expected")).checkpoint()
+    pairs = one_edit_apart(known, "name", "salary").select(
+        "a", "b", F.col("a.expected").alias("expected"), (F.col("a.n") * F.col("b.n")).alias("n")
     ).checkpoint()
     rate = true_partners_per_row(pairs, rows)
 
