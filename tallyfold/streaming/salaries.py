@@ -1,7 +1,8 @@
 """Salary changes reported with their old and new value as they arrive.
 
 Each employee's present salary is kept as state, so a change is reported in the
-micro-batch that brings it.  Changes take effect singly in order of arrival;
+micro-batch that brings it.  Employees with neighbouring ids share one state, as
+a Python call for each employee would take longer than its changes.  Changes take effect singly in order of arrival;
 batches play no part.
 """
 
@@ -17,25 +18,30 @@ from tallyfold.sources.tables import EMPLOYEE_SCHEMA, table_scan
 from tallyfold.streaming.changes import change_stream, checked_stream
 from tallyfold.streaming.sinks import run_to_end
 
+#: So many consecutive ids share one state.
+SPAN = 1000
+
 AUDIT = "change_id BIGINT, id BIGINT, old_salary INT, new_salary INT"
 
 
 def _follow(key, portions: Iterator, state) -> Iterator:
-    """Apply one employee's new changes in order of arrival; the state is the present salary, or that the row is gone."""
+    """Apply the new changes of a span of ids in order of arrival; the state is their present salaries and which rows are gone."""
     import pandas as pd
 
     changes = pd.concat(portions).sort_values(["arrived", "change_id"])
-    salary, gone = state.get if state.exists else (int(changes["start"].iloc[0]), False)
-    told = []
+    ids, salaries, deleted = state.get if state.exists else ([], [], [])
+    present, gone, told = dict(zip(ids, salaries)), set(deleted), []
     for change in changes.itertuples():
-        if gone:
-            break
+        if change.id in gone:
+            continue
         if change.op_norm == "DELETE":
-            gone = True
+            gone.add(change.id)
+            present.pop(change.id, None)
         else:
-            told.append((change.change_id, key[0], salary, int(change.salary)))
-            salary = int(change.salary)
-    state.update((salary, gone))
+            before = present[change.id] if change.id in present else int(change.start)
+            present[change.id] = int(change.salary)
+            told.append((change.change_id, change.id, before, present[change.id]))
+    state.update((list(present), list(present.values()), list(gone)))
     yield pd.DataFrame(told, columns=["change_id", "id", "old_salary", "new_salary"])
 
 
@@ -58,6 +64,8 @@ def salary_audit_stream(
         .select("change_id", "id", "op_norm", "salary", F.unix_micros(utc_instant("received_at")).alias("arrived"))
         .dropDuplicates(["change_id"])
     )
-    told = valid.join(start, "id").groupBy("id").applyInPandasWithState(_follow, AUDIT, "salary INT, gone BOOLEAN", "append", "NoTimeout")
+    spans = valid.join(start, "id").withColumn("span", F.floor(F.col("id") / SPAN)).groupBy("span")
+    kept = "ids ARRAY<BIGINT>, salaries ARRAY<INT>, gone ARRAY<BIGINT>"
+    told = spans.applyInPandasWithState(_follow, AUDIT, kept, "append", "NoTimeout")
     run_to_end(told.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
     return spark.read.schema(AUDIT).parquet(out)
