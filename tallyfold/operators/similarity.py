@@ -10,6 +10,8 @@ shared line.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -72,7 +74,8 @@ def shingles(tokens: DataFrame, n: int = 5, order: tuple[str, ...] = ("line_no",
     within the file (``order``).  Tokens are hashed to 64 bits,
     range-partitioned and sorted by path and order, and checkpointed; in
     that order a file's tokens are contiguous, so a run is ``n`` rows of the
-    same path.  Each partition hashes the runs that start in it with numpy;
+    same path.  Each task hashes the runs that start in its partition with
+    numpy, holding one batch and the ``n - 1`` tokens before it at a time;
     runs crossing into the next partitions are completed with the first
     ``n - 1`` tokens of those partitions (at most ``n - 1`` rows per
     partition).  No token is copied ``n`` times and no global token number
@@ -98,36 +101,29 @@ def shingles(tokens: DataFrame, n: int = 5, order: tuple[str, ...] = ("line_no",
         import pandas as pd
         from pyspark import TaskContext
 
-        me = TaskContext.get().partitionId()
-        frames = [pdf for pdf in batches if not pdf.empty]
-        if not frames:
-            return
-        own = pd.concat(frames, ignore_index=True)
-        tail = []
-        nxt = me + 1
-        while len(tail) < n - 1 and nxt <= last_pid:
-            tail.extend(heads.get(nxt, []))
-            nxt += 1
-        tail = tail[: n - 1]
-        own_len = len(own)
-        if tail:
-            own = pd.concat([own, pd.DataFrame(tail, columns=["path", "wh"])], ignore_index=True)
-        m = len(own) - n + 1
-        if m <= 0:
-            return
-        starts = np.arange(min(m, own_len))
-        paths = own["path"].to_numpy()
-        # Sorted by path, so equal paths at both ends mean one file throughout.
-        starts = starts[paths[starts] == paths[starts + n - 1]]
-        w = own["wh"].to_numpy().astype(np.int64).view(np.uint64)
-        h = np.zeros(len(starts), dtype=np.uint64)
-        with np.errstate(over="ignore"):
-            for j in range(n):
-                h = h * np.uint64(0x100000001B3) + w[starts + j]
-            h ^= h >> np.uint64(33)
-            h *= np.uint64(0xFF51AFD7ED558CCD)
-            h ^= h >> np.uint64(33)
-        yield pd.DataFrame({"path": paths[starts], "sh": h.view(np.int64)})
+        def following():
+            tail = [row for pid in range(TaskContext.get().partitionId() + 1, last_pid + 1) for row in heads.get(pid, [])]
+            yield pd.DataFrame(tail[: n - 1], columns=["path", "wh"])
+
+        kept = None
+        for pdf in chain(batches, following()):
+            if pdf.empty:
+                continue
+            own = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
+            kept = own.iloc[max(len(own) - n + 1, 0):]
+            starts = np.arange(max(len(own) - n + 1, 0))
+            paths = own["path"].to_numpy()
+            # Sorted by path, so equal paths at both ends mean one file throughout.
+            starts = starts[paths[starts] == paths[starts + n - 1]]
+            w = own["wh"].to_numpy().astype(np.int64).view(np.uint64)
+            h = np.zeros(len(starts), dtype=np.uint64)
+            with np.errstate(over="ignore"):
+                for j in range(n):
+                    h = h * np.uint64(0x100000001B3) + w[starts + j]
+                h ^= h >> np.uint64(33)
+                h *= np.uint64(0xFF51AFD7ED558CCD)
+                h ^= h >> np.uint64(33)
+            yield pd.DataFrame({"path": paths[starts], "sh": h.view(np.int64)})
 
     return ordered.mapInPandas(runs, schema).distinct()
 

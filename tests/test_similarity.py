@@ -100,6 +100,20 @@ def test_copy_groups_expand_to_all_pairs(spark):
     assert all(0.85 <= v <= 1.0 for v in got.values())
 
 
+def test_shingles_across_small_batches(spark):
+    words = {p: [f"{p}{i % 7}" for i in range(n)] for p, n in (("a", 23), ("b", 4), ("c", 5), ("d", 12))}
+    df = spark.createDataFrame([(p, i, w) for p, ws in words.items() for i, w in enumerate(ws)], "path STRING, t BIGINT, word STRING")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    try:
+        got = sim.shingles(df, order=("t",)).groupBy("path").count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    runs = {p: len({tuple(ws[i:i + 5]) for i in range(len(ws) - 4)}) for p, ws in words.items()}
+    assert dict(map(tuple, got)) == {p: n for p, n in runs.items() if n}
+
+
 def test_shingles_from_global_positions_agree(spark):
     df = spark.createDataFrame(
         [("/f", 1, "a b c"), ("/f", 2, "   "), ("/f", 3, "d"), ("/f", 4, "e f g"), ("/g", 1, "a b c d e")],
