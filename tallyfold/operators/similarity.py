@@ -222,13 +222,21 @@ def near_duplicate_pairs(
 
 
 def line_links(lines: DataFrame, min_length: int = 40) -> DataFrame:
-    """Edges (line key, path) for trimmed lines of at least ``min_length`` code points."""
+    """Edges (node, path) between files that share a trimmed line of at least ``min_length`` code points.
+
+    Most lines stand in one file only.  A 64-bit hash per line and file is
+    enough to leave those out; the others are told apart by SHA-256.  A line's
+    node is the smallest path that has it, so files sharing many lines are
+    linked once.
+    """
     trimmed = trim_spaces("line")
-    return (
-        lines.filter(F.char_length(trimmed) >= min_length)
-        .select(F.sha2(trimmed, 256).alias("node"), "path")
-        .distinct()
-    )
+    long = lines.filter(F.char_length(trimmed) >= min_length)
+    coded = long.select(F.xxhash64(trimmed).alias("_code"), "path")
+    several = coded.distinct().groupBy("_code").agg(F.count(F.lit(1)).alias("_files")).filter(F.col("_files") > 1)
+    hashed = long.select(F.xxhash64(trimmed).alias("_code"), F.unhex(F.sha2(trimmed, 256)).alias("_line"), "path")
+    shared = hashed.join(several.select("_code"), "_code", "left_semi").select("_line", "path").distinct()
+    first = shared.groupBy("_line").agg(F.min("path").alias("node"))
+    return shared.join(first, "_line").select("node", "path").distinct()
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

@@ -33,6 +33,12 @@ def test_connected_groups(spark):
     ]
 
 
+def test_files_are_linked_once_and_only_by_shared_lines(spark):
+    lines = [(f"/{p}", f"{n}" + "x" * 45) for p in "abc" for n in range(3)] + [("/a", "y" * 45), ("/d", "z" * 45), ("/d", "z" * 45)]
+    got = rows(sim.line_links(spark.createDataFrame(lines, "path STRING, line STRING")))
+    assert got == [("/a", "/a"), ("/a", "/b"), ("/a", "/c")]
+
+
 def test_long_chain_converges(spark):
     long = "y" * 50
     lines = [(f"/p{i:03d}", f"{long}{i}") for i in range(30)] + [(f"/p{i + 1:03d}", f"{long}{i}") for i in range(29)]
